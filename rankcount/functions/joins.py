@@ -1,0 +1,32 @@
+"""Join helpers.
+
+Dimension tables (places, offices, contests, candidacies, parties) are small
+next to ballots and marks, but their size is not fixed.  A side is hinted for
+broadcast only after counting it against a bound; beyond the bound the join is
+left to Spark, which shuffles both sides (or converts at run time with AQE).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have and still be broadcast.  Candidacy, contest and
+# place rows are a few dozen bytes once pruned, so this keeps a broadcast
+# well under Spark's 8 GB limit and under a typical executor's memory.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, checked: bool | None = None) -> DataFrame:
+    """``df`` with a broadcast hint if its size is within the bound.
+
+    ``checked`` passes a size check already made by the caller (for example
+    on a table this one was derived from and cannot outgrow).
+    """
+    ok = fits_broadcast(df, max_rows) if checked is None else checked
+    return F.broadcast(df) if ok else df
