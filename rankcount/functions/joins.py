@@ -17,9 +17,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True if ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1.
+
+    The answer is remembered per logical plan, so the same dimension joined
+    in several places of a job is counted once.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
 
 
 def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, checked: bool | None = None) -> DataFrame:

@@ -165,9 +165,11 @@ def run_rounds(
     )
     rounds: list[DataFrame] = []
     round_no = 0
-    while not state.isEmpty():
+    going = not state.isEmpty()
+    while going:
         decided = cut(_decide(votes_fn(state, state_small), state, round_no, state_small))
         rounds.append(decided)
+        going = not decided.where(F.col("stop_reason").isNull()).isEmpty()
         state = (
             decided.where(F.col("stop_reason").isNull() & ~F.col("eliminated"))
             .groupBy("oie_id")
