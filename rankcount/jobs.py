@@ -351,8 +351,8 @@ def load_election_data_job(spark: SparkSession, folder: str, store_root: str | N
     from functools import reduce
 
     d = _data(spark, folder)
+    violations = integrity.integrity_report(d.tables())
     tables = {name: df.dropDuplicates() for name, df in d.tables().items()}
-    violations = integrity.integrity_report(tables)
     store = _store(spark, store_root, "snapshot")
     store.publish(replace={**tables, "integrity_violations": violations})
     published = {name: store.read(name) for name in STORED_TABLES}
