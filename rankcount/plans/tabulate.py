@@ -110,7 +110,12 @@ def standard_votes(profiles: DataFrame) -> VoteFunction:
 
 
 def _decide(votes: DataFrame, state: DataFrame, round_no: int, state_small: bool) -> DataFrame:
-    """Decision columns for one round's tally, per contest."""
+    """Decision columns for one round's tally, per contest.
+
+    Besides the per-candidacy decision, each contest's first row (by
+    candidacy id) carries the contest's continuing set for the next round,
+    so the next state is a filter of this table, not another aggregation.
+    """
     w = Window.partitionBy("oie_id")
     t = votes.join(small(state.select("oie_id", "total", "n_continuing"), checked=state_small), "oie_id")
     t = (
@@ -121,7 +126,7 @@ def _decide(votes: DataFrame, state: DataFrame, round_no: int, state_small: bool
     )
     threshold = F.col("top") * 2 >= F.col("total")
     can_eliminate = (F.col("n_active") - F.col("n_low")) >= 2
-    return t.select(
+    t = t.select(
         "oie_id",
         "coie_id",
         F.lit(round_no).cast("int").alias("voting_round"),
@@ -134,6 +139,11 @@ def _decide(votes: DataFrame, state: DataFrame, round_no: int, state_small: bool
         (~threshold & can_eliminate & (F.col("votes") == F.col("low"))).alias("eliminated"),
         F.when(threshold, "threshold").when(~can_eliminate, "no_majority").alias("stop_reason"),
     )
+    stays = F.when(F.col("stop_reason").isNull() & ~F.col("eliminated"), F.col("coie_id"))
+    first = Window.partitionBy("oie_id").orderBy("coie_id")
+    return t.withColumn("next_continuing", F.array_sort(F.collect_list(stays).over(w))).withColumn(
+        "contest_row", F.row_number().over(first) == 1
+    )
 
 
 def run_rounds(
@@ -167,18 +177,20 @@ def run_rounds(
     round_no = 0
     going = not state.isEmpty()
     while going:
-        decided = cut(_decide(votes_fn(state, state_small), state, round_no, state_small))
-        rounds.append(decided)
-        going = not decided.where(F.col("stop_reason").isNull()).isEmpty()
-        state = (
-            decided.where(F.col("stop_reason").isNull() & ~F.col("eliminated"))
-            .groupBy("oie_id")
-            .agg(
-                F.array_sort(F.collect_list("coie_id")).alias("continuing"),
-                F.first("total").alias("total"),
-            )
-            .withColumn("n_continuing", F.size("continuing").cast("long"))
+        decided = _decide(votes_fn(state, state_small), state, round_no, state_small)
+        if state_small:
+            # One row per candidacy still counting: within the broadcast bound,
+            # so one partition holds it and the checks below read one file.
+            decided = decided.coalesce(1)
+        decided = cut(decided)
+        rounds.append(decided.drop("next_continuing", "contest_row"))
+        state = decided.where(F.col("contest_row") & F.col("stop_reason").isNull()).select(
+            "oie_id",
+            F.col("next_continuing").alias("continuing"),
+            "total",
+            F.size("next_continuing").cast("long").alias("n_continuing"),
         )
+        going = not state.isEmpty()
         round_no += 1
     if rounds:
         all_rounds = rounds[0]
