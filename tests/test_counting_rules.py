@@ -222,7 +222,9 @@ def test_counting_refused_for_open_or_wrong_election(spark):
 
 
 def test_transfers_account_for_eliminated_votes(spark):
-    ballots = repeat(4, "ABC", 1) + repeat(3, "BCA", 10) + repeat(2, "CBA", 20) + repeat(1, "C", 30)
+    ballots = repeat(4, "ABC", 1) + repeat(4, "BCA", 10) + repeat(2, "CBA", 20) + repeat(1, "C", 30)
     count, ids = run(spark, {1: ["A", "B", "C"]}, ballots)
+    rounds, stop = rounds_of(count, ids)
+    assert rounds == {0: {"A": 4, "B": 4, "C": 3}, 1: {"A": 4, "B": 6}} and stop == "threshold"
     moves = {(r["from_coie_id"], r["to_coie_id"]): r["n_ballots"] for r in tab.round_transfers(count).collect()}
     assert moves == {(ids[(1, "C")], ids[(1, "B")]): 2, (ids[(1, "C")], None): 1}
