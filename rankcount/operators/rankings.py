@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcount.functions.expressions import first_continuing, share
-from rankcount.functions.joins import small
+from rankcount.functions.joins import fits_broadcast, small
 from rankcount.sources.schemas import MAX_RANK
 
 # Reasons a ranking is refused, in the order they are tested.
@@ -184,8 +184,11 @@ def tally(
     )
     cands = candidacies.select(F.col("id").alias("coie_id"), "candidate_id")
     cont = contests.select(F.col("id").alias("oie_id"), "election_id")
+    # Totals have one row per contest that has candidacies: bounded by the
+    # candidacy table, which is checked instead of counting the totals.
+    bounded = fits_broadcast(candidacies.select("id"))
     return (
-        votes.join(small(totals), "oie_id")
+        votes.join(small(totals, checked=bounded), "oie_id")
         .join(small(cands), "coie_id", "left")
         .join(small(cont), "oie_id", "left")
         .select(

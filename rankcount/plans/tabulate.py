@@ -406,7 +406,7 @@ def round_transfers(count: CountResult) -> DataFrame:
         "losers",
         "next_recorded",
     )
-    moved = count.profiles.join(small(steps), "oie_id").select(
+    moved = count.profiles.join(small(steps, checked=fits_broadcast(count.slates)), "oie_id").select(
         "oie_id",
         "voting_round",
         "weight",
@@ -424,7 +424,8 @@ def round_transfers(count: CountResult) -> DataFrame:
 def apply_flags(candidacies: DataFrame, flags: DataFrame) -> DataFrame:
     """Candidacies with ``eliminated_tf`` replaced where ``flags`` names them."""
     f = flags.select("id", F.col("eliminated_tf").alias("_new"))
-    return candidacies.join(small(f), "id", "left").select(
+    bounded = fits_broadcast(candidacies.select("id"))
+    return candidacies.join(small(f, checked=bounded), "id", "left").select(
         *[
             F.coalesce("_new", "eliminated_tf").alias("eliminated_tf") if c == "eliminated_tf" else F.col(c)
             for c in candidacies.columns
