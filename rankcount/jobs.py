@@ -98,7 +98,7 @@ def tabulate_contest(
 
 
 def tabulate_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
-    """Count closed elections counting malformed rankings as the original view does."""
+    """Count closed elections, counting malformed rankings with join-based arithmetic."""
     return tab.tabulate_all_elections(_data(spark, folder), MAX_RANK, "reference").results
 
 

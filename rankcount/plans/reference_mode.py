@@ -1,8 +1,8 @@
-"""Counting malformed rankings with the original view's arithmetic.
+"""Counting malformed rankings with join-based arithmetic.
 
-The original tally joins the marks at each rank 2..11 to the marks at rank 1
-of the same ballot and contest, then takes the first non-eliminated mark of
-each joined row.  Without refusing anything, that gives:
+This mode counts as a tally does that joins the marks at each rank 2..11 to
+the marks at rank 1 of the same ballot and contest, then takes the first
+non-eliminated mark of each joined row.  Without refusing anything, that gives:
 
 * a ballot and contest with a rank-1 mark: let m[j] be its marks at rank j
   and e[j] the eliminated ones, over the ranks present.  A continuing mark at

@@ -262,7 +262,7 @@ def count_contests(
     """Count the given contests (id, election_id) round by round.
 
     ``mode='standard'`` refuses malformed rankings; ``mode='reference'``
-    counts them with the arithmetic of the original view, see
+    counts them with join-based arithmetic (repeated ranks fan out), see
     :mod:`rankcount.plans.reference_mode`.
     """
     contests = cut(contests.select("id", "election_id").distinct())
