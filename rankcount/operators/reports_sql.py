@@ -81,3 +81,22 @@ SELECT ballot_id, oie_id, CAST(n AS BIGINT) AS n_marks,
 FROM r WHERE NOT (nn = n AND mn >= 1 AND nc = n AND nr = n AND n1 > 0)
 """
 )
+
+# Votes and shares per candidacy under the stored flags.
+TALLY_SQL = (
+    "WITH "
+    + MARKS_SQL.strip()
+    + """,
+ranked AS (SELECT m.ballot_id, m.oie_id, m.coie, m.rnk FROM m JOIN valid USING (ballot_id, oie_id) WHERE m.rnk <= 11),
+tot AS (SELECT oie_id, count(*) AS total FROM valid GROUP BY oie_id),
+eff AS (SELECT r.ballot_id, r.oie_id, arg_min(r.coie, r.rnk) AS coie FROM ranked r
+        JOIN candidate_oie k ON k.id = r.coie WHERE k.eliminated_tf IS NOT TRUE GROUP BY r.ballot_id, r.oie_id)
+SELECT c.election_id, e.coie AS coie_id, e.oie_id, k.candidate_id, CAST(count(*) AS BIGINT) AS numvotes,
+       CAST(CAST((2 * count(*) * 10000000 + t.total) // (2 * t.total) AS DECIMAL(18,0)) / 100000 AS DECIMAL(8,5))
+         AS pcteffectiveballots,
+       CAST(t.total AS BIGINT) AS office_total_votes
+FROM eff e JOIN tot t USING (oie_id) JOIN candidate_oie k ON k.id = e.coie
+LEFT JOIN office_in_election c ON c.id = e.oie_id
+GROUP BY c.election_id, e.coie, e.oie_id, k.candidate_id, t.total
+"""
+)

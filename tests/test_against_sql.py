@@ -32,6 +32,7 @@ CASES = {
     "ballot_rankings": (jobs.ballot_rankings, reports_sql.BALLOT_RANKINGS_SQL),
     "contest_totals": (jobs.contest_totals, reports_sql.CONTEST_TOTALS_SQL),
     "malformed_rankings": (jobs.malformed_rankings, reports_sql.MALFORMED_RANKINGS_SQL),
+    "tally": (jobs.tally, reports_sql.TALLY_SQL),
 }
 
 
