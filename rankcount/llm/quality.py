@@ -72,7 +72,10 @@ class ByteNetwork:
     @staticmethod
     def fresh(seed: int = 0) -> ByteNetwork:
         r = np.random.default_rng(seed)
-        shape = lambda scale, *n: (r.standard_normal(n) * scale).astype(np.float32)
+
+        def shape(scale: float, *n: int) -> np.ndarray:
+            return (r.standard_normal(n) * scale).astype(np.float32)
+
         return ByteNetwork(
             shape(0.5, PAD + 1, DEPTH), shape(0.3, TAPS, DEPTH, FILTERS), shape(0, FILTERS), shape(0.3, 2 * FILTERS), shape(0, 1)
         )
