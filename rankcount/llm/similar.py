@@ -1,7 +1,7 @@
 """Groups of documents with nearly the same word shingles.
 
-Exact at every size: documents link when the overlap of their shingle sets is at least 90 percent of
-the union, and groups are what links connect.
+Exact at every size: documents link when the overlap of their shingle sets is at least a given share
+of the union, and groups are what links connect.
 
 1. Documents with equal sets form a class; one of each class goes on.
 2. Sets whose sizes allow a link differ in a bounded number of shingles.  Cut by hash into one part
@@ -14,6 +14,7 @@ the union, and groups are what links connect.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rankcount.functions.lineage import cut
 from rankcount.llm.groups import components, join_group
-from rankcount.llm.overlap_search import connect
+from rankcount.llm.overlap_search import LIKENESS, connect
 from rankcount.llm.words import LOWER, gram_hashes, mix, pieces, text_bytes, word_hashes
 
 SHINGLE = 3
@@ -46,28 +47,27 @@ def shingle_sets(column: pa.Array, width: int = SHINGLE) -> Iterator[tuple[int,
                 yield row, np.zeros(0, np.uint64)
 
 
-def _levels(most: int = 1 << 40) -> np.ndarray:
+@lru_cache
+def _levels(likeness: int) -> np.ndarray:
     """First sizes of levels: a set and any partner of at most its size are in one level or in neighbours."""
     starts = [1]
-    while starts[-1] < most:
-        starts.append(starts[-1] * 10 // 9 + 1)
+    while starts[-1] < 1 << 40:
+        starts.append(starts[-1] * 100 // likeness + 1)
     return np.array(starts)
 
 
-LEVELS = _levels()
-
-
-def part_keys(shingles: np.ndarray) -> np.ndarray:
+def part_keys(shingles: np.ndarray, likeness: int = LIKENESS) -> np.ndarray:
     """Hashes of the set's parts, for links with smaller and with larger sets.
 
-    A set of n shingles differs from a larger partner in at most n / 9.  Parts without shingles say
+    At 90 percent, a set of n shingles differs from a larger partner in at most n / 9.  Parts without shingles say
     nothing; they count only where there are so few parts that all others might differ.
     """
-    own = int(np.searchsorted(LEVELS, len(shingles), side="right")) - 1
+    levels = _levels(likeness)
+    own = int(np.searchsorted(levels, len(shingles), side="right")) - 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles + np.uint64(7)))])
     keys = []
     for level in (own - 1, own):
-        parts = int(LEVELS[level + 1] - 1) // 9 + 1 if level >= 0 else 1
+        parts = int(levels[level + 1] - 1) * (100 - likeness) // likeness + 1 if level >= 0 else 1
         if parts == 1:
             continue  # only equal sets could link here
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
@@ -78,14 +78,14 @@ def part_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def _described(docs: DataFrame) -> DataFrame:
+def _described(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, the size of its set, and a 128-bit digest of it."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
                 (len(s), int(np.sum(mix(s)).astype(np.int64)), int(np.sum(mix(s ^ np.uint64(0x5555))).astype(np.int64)))
-                for _, s in shingle_sets(batch.column("text"))
+                for _, s in shingle_sets(batch.column("text"), width)
             ]
             columns = list(zip(*rows, strict=True)) if rows else [[], [], []]
             yield pa.RecordBatch.from_arrays(
@@ -95,38 +95,38 @@ def _described(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, k1 long, k2 long")
 
 
-def _shared_parts(docs: DataFrame) -> DataFrame:
+def _shared_parts(docs: DataFrame, width: int, likeness: int) -> DataFrame:
     """Edges ``a, b`` that connect all documents with a common part."""
 
     def to_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for row, shingles in shingle_sets(batch.column("text")):
+            for row, shingles in shingle_sets(batch.column("text"), width):
                 if len(shingles):
-                    keys.append(part_keys(shingles))
+                    keys.append(part_keys(shingles, likeness))
                     owners.append(np.full(len(keys[-1]), ids[row]))
             # Within the batch, only a part's first document goes on; the others are tied to it here.
             distinct, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
             owner = np.concatenate(owners)
             tied = np.unique(np.stack([owner, owner[first][which]], axis=1), axis=0)
             tied = tied[tied[:, 0] != tied[:, 1]]
-            alone = mix(tied[:, 0].astype(np.uint64) + mix(tied[:, 1].astype(np.uint64)))  # ties share no part
-            columns = np.concatenate([distinct, alone]), np.concatenate([owner[first], tied[:, 0]]), np.concatenate([owner[first], tied[:, 1]])
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["part", "a", "b"])
+            alone = mix(tied[:, 0].astype(np.uint64) + mix(tied[:, 1].astype(np.uint64)))  # a part that only the two share
+            part, member = np.concatenate([distinct, alone, alone]), np.concatenate([owner[first], tied[:, 0], tied[:, 1]])
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), pa.array(member)], ["part", "a"])
 
-    rows = docs.mapInArrow(to_parts, "part long, a long, b long")
-    return rows.select("a", F.min("b").over(Window.partitionBy("part")).alias("b")).filter("a <> b").distinct()
+    rows = docs.mapInArrow(to_parts, "part long, a long")
+    return rows.select("a", F.min("a").over(Window.partitionBy("part")).alias("b")).filter("a <> b").distinct()
 
 
-def _links(rows: DataFrame) -> DataFrame:
+def _links(rows: DataFrame, width: int, likeness: int) -> DataFrame:
     """Links ``a, b`` within each group of ``rows`` (``cluster, block, chunk, doc_id, text, query``).
 
     Where ``query`` is set for some rows, only links with those are sought.
     """
 
     def connected(ids: list[int], sets: list[np.ndarray], queries: list[bool]) -> pa.RecordBatch:
-        roots = connect(sets, np.array(queries) if any(queries) else None)
+        roots = connect(sets, np.array(queries) if any(queries) else None, likeness)
         own = np.array(ids, np.int64)
         return pa.RecordBatch.from_arrays([pa.array(own), pa.array(own[roots])], ["a", "b"])
 
@@ -134,7 +134,7 @@ def _links(rows: DataFrame) -> DataFrame:
         current, ids, sets, queries = None, [], [], []
         for batch in batches:
             groups = list(zip(*(batch.column(c).to_pylist() for c in ("cluster", "block", "chunk", "doc_id", "query")), strict=True))
-            for row, shingles in shingle_sets(batch.column("text")):
+            for row, shingles in shingle_sets(batch.column("text"), width):
                 *group, doc_id, query = groups[row]
                 if group != current and ids:
                     yield connected(ids, sets, queries)
@@ -150,19 +150,22 @@ def _links(rows: DataFrame) -> DataFrame:
     return rows.repartition(*key).sortWithinPartitions(*key, "doc_id").mapInArrow(search, "a long, b long").filter("a <> b")
 
 
-def similar_documents(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, width: int = SHINGLE, likeness: int = LIKENESS, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
     """For each row of ``docs`` (``doc_id, text``): ``doc_id, n_shingles, component_id``.
 
+    Documents link when their sets of ``width``-word shingles overlap in at least ``likeness`` percent of the union.
     ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own included.  A null text or one without
     words has no shingles and no links.  Rows that share a ``doc_id`` are one document to the links.
     Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = cut(_described(docs)).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+    described = cut(_described(docs, width)).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
     key = ["n_shingles", "k1", "k2"]
     filled = described.filter("n_shingles > 0")
     classes = cut(filled.groupBy(*key).agg(F.min("doc_id").alias("first")))
-    clusters = components(_shared_parts(docs)).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    clusters = components(_shared_parts(docs, width, likeness)).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     members = classes.select(F.col("first").alias("doc_id"), "n_shingles").distinct().join(clusters, "doc_id")
     sizes = (
         members.groupBy("cluster")
@@ -178,17 +181,19 @@ def similar_documents(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) ->
     everywhere = F.when(F.col("doc_id") == F.col("cluster"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     shown = placed.withColumn("block", F.explode(F.coalesce(everywhere, F.array("block"))))
     texts = docs.join(shown, "doc_id").withColumns({"chunk": F.lit(0).cast("long"), "query": F.lit(False)})
-    links = cut(_links(texts))
+    links = cut(_links(texts, width, likeness))
     large = placed.filter("blocks > 1")
     if not large.isEmpty():
-        links = links.unionByName(_links_between_blocks(docs, large, links, block_shingles))
+        links = links.unionByName(_links_between_blocks(docs, large, links, width, likeness, block_shingles))
     groups = components(links).select(F.col("node").alias("first"), "component")
     of_class = classes.join(groups, "first", "left").select(*key, F.coalesce("component", "first").alias("component_id"))
     linked = join_group(filled, of_class, key, "salt").select("doc_id", "n_shingles", "component_id")
     return linked.unionByName(described.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def _links_between_blocks(docs: DataFrame, large: DataFrame, links: DataFrame, block_shingles: int) -> DataFrame:
+def _links_between_blocks(
+    docs: DataFrame, large: DataFrame, links: DataFrame, width: int, likeness: int, block_shingles: int
+) -> DataFrame:
     """Links of the documents outside their cluster's main group with all blocks of the cluster."""
     groups = components(links).select(F.col("node").alias("doc_id"), "component")
     grouped = large.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -204,7 +209,8 @@ def _links_between_blocks(docs: DataFrame, large: DataFrame, links: DataFrame, b
     )
     targets = large.join(chunks, "cluster").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).withColumn("query", F.lit(False))
     columns = ["doc_id", "cluster", "block", "chunk", "query"]
-    return cut(_links(docs.join(queries.select(*columns).unionByName(targets.select(*columns)), "doc_id")))
+    rows = docs.join(queries.select(*columns).unionByName(targets.select(*columns)), "doc_id")
+    return cut(_links(rows, width, likeness))
 
 
 def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
