@@ -48,6 +48,20 @@ def pack_ids(*ids: int) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level models use for each byte: itself if it prints, else one from 256 on."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in prints]
+    return {b: chr(b) for b in prints} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+def as_byte_letters(word: str) -> str:
+    return word.encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
 class TextEncoder:
     """Token ids of texts as little-endian 32-bit bytes.
 
@@ -64,39 +78,47 @@ class TextEncoder:
         self.stops = {
             stop.encode(): np.array(ids(stop), "<u4").tobytes() for stop in ".," if ids("ab" + stop) == ids("ab") + ids(stop)
         }
-        plain = "abcdefghijklmnopqrstuvwxyz"
+        plain = "abcdefghijklmnopqrstuvwxyzßàçéñöü"
         normal, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.plain_is_one = bool(
-            normal and cut and normal.normalize_str(plain) == plain and [p for p, _ in cut.pre_tokenize_str(plain)] == [plain]
+            normal
+            and cut
+            and normal.normalize_str(plain.upper().replace("SS", "ß")) == plain
+            and [p for p, _ in cut.pre_tokenize_str(plain)] == [as_byte_letters(plain)]
         )
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _plain(self, word: bytes) -> bytes:
-        """Ids of a word of lower-case ASCII letters, which reaches the model unchanged."""
+    def _plain(self, word: bytes) -> bytes | None:
+        """Ids of a word of Latin letters, whose form for the model is known; else None."""
+        letters = word.decode()
+        if not letters.isalpha() or max(letters) >= "\u0130":
+            return None
         ids = self.known.get(word)
         if ids is None:
-            ids = pack_ids(*[t.id for t in self.model.tokenize(word.decode())])
+            letters = letters if letters.isascii() else as_byte_letters(letters.lower())
+            ids = pack_ids(*[t.id for t in self.model.tokenize(letters)])
         return ids
 
     def _learn(self, words: set[bytes]) -> None:
         rest = []
         for word in words:
-            if self.plain_is_one and word.isalpha():
-                self.known[word] = self._plain(word)
-            elif self.plain_is_one and word[:-1].isalpha() and word[-1:] in self.stops:
-                self.known[word] = self._plain(word[:-1]) + self.stops[word[-1:]]
-            else:
+            stop = self.stops.get(word[-1:])
+            ids = self._plain(word if stop is None else word[:-1]) if self.plain_is_one else None
+            if ids is None:
                 rest.append(word)
+            else:
+                self.known[word] = ids + (stop or b"")
         found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
         self.known.update((w, pack_ids(*f.ids)) for w, f in zip(rest, found, strict=True))
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text in UTF-8."""
         if not self.by_word:
-            return np.array(self._ids(text), "<u4").tobytes()
-        words = text.encode().lower().split()
+            return np.array(self._ids(text.decode()), "<u4").tobytes()
+        words = text.lower().split()
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
@@ -144,8 +166,8 @@ def token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) ->
         ids: list[bytes] = []
         doc_ids: list[int] = []
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids.append(encoder.encode(text.as_py() or "") + end)
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
+                ids.append(encoder.encode(text or b"") + end)
                 doc_ids.append(doc_id)
                 held += len(ids[-1]) // 4
                 if held >= BLOCK_IDS:
