@@ -16,12 +16,13 @@ def share(votes: str, total: str) -> Column:
     Worked in integers so that no floating point or decimal precision limit
     is involved: the share in units of 0.00001 is
     ``(2 * votes * 10^7 + total) div (2 * total)``, exact for up to about
-    4 x 10^11 votes.  NULL when total is 0 or NULL.  Takes column names.
+    4 x 10^11 votes.  NULL when total is 0 or NULL, and when
+    repeated marks make the share 1000 or more, which the type cannot hold.  Takes column names.
     """
     v = f"CAST(`{votes}` AS BIGINT)"
     t = f"CAST(`{total}` AS BIGINT)"
     units = F.expr(f"CASE WHEN {t} > 0 THEN (2 * {v} * 10000000 + {t}) div (2 * {t}) END")
-    return (units.cast("decimal(20,0)") / F.lit(100000).cast("decimal(20,0)")).cast(SHARE_TYPE)
+    return (units.cast("decimal(20,0)") / F.lit(100000).cast("decimal(20,0)")).try_cast(SHARE_TYPE)
 
 
 def truncate_share(pct: Column | str, places: int = 3) -> Column:

@@ -38,3 +38,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/rankcount-{name}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and return it as a table.
+
+    Unlike a checkpoint, the table tells Spark its size, so joins with it are planned by
+    bytes, and later reads take only the columns they need.
+    """
+    path = scratch_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcount.functions.joins import small
 
 
 def _distinct_count(df: DataFrame, keys: list[str], item: str, name: str) -> DataFrame:
@@ -41,7 +40,7 @@ def turnout_by_precinct_day(ballots: DataFrame) -> DataFrame:
 def ballot_elections(rankings: DataFrame, contests: DataFrame) -> DataFrame:
     """Distinct (ballot_id, election_id) for ballots with a counted ranking."""
     c = contests.select(F.col("id").alias("oie_id"), "election_id")
-    return rankings.select("ballot_id", "oie_id").join(small(c), "oie_id").select("ballot_id", "election_id").distinct()
+    return rankings.select("ballot_id", "oie_id").join(c, "oie_id").select("ballot_id", "election_id").distinct()
 
 
 def late_ballots(rankings: DataFrame, contests: DataFrame, elections: DataFrame, ballots: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def late_ballots(rankings: DataFrame, contests: DataFrame, elections: DataFrame,
     be = ballot_elections(rankings, contests)
     e = elections.select(F.col("id").alias("election_id"), "poll_date", "earlyvotingbegin")
     b = ballots.select(F.col("id").alias("ballot_id"), "cast_timestamp")
-    j = be.join(b, "ballot_id").join(small(e), "election_id")
+    j = be.join(b, "ballot_id").join(e, "election_id")
     day = F.to_date("cast_timestamp")
     status = F.when(day > F.col("poll_date"), "late").when(day < F.col("earlyvotingbegin"), "early")
     return j.select("ballot_id", "election_id", "cast_timestamp", status.alias("status")).where(
@@ -81,7 +80,7 @@ def ranking_depth(rankings: DataFrame, candidacies: DataFrame) -> DataFrame:
     depth = rankings.groupBy("oie_id", F.size("ranking").cast("int").alias("n_ranked")).agg(
         F.count(F.lit(1)).alias("n_rankings")
     )
-    return depth.join(small(slate), "oie_id", "left").select(
+    return depth.join(slate, "oie_id", "left").select(
         "oie_id", "n_ranked", "n_rankings", F.coalesce("slate_size", F.lit(0)).cast("long").alias("slate_size")
     )
 
@@ -97,13 +96,13 @@ def election_summary(
     c = contests.select(F.col("id").alias("oie_id"), "election_id")
     n_contests = contests.groupBy("election_id").agg(F.count(F.lit(1)).alias("n_contests"))
     n_cands = (
-        candidacies.select("oie_id").join(small(c), "oie_id").groupBy("election_id").agg(F.count(F.lit(1)).alias("n_candidacies"))
+        candidacies.select("oie_id").join(c, "oie_id").groupBy("election_id").agg(F.count(F.lit(1)).alias("n_candidacies"))
     )
     per_contest = rankings.groupBy("oie_id").agg(F.count(F.lit(1)).alias("n"))
-    n_rankings = per_contest.join(small(c), "oie_id").groupBy("election_id").agg(F.sum("n").alias("n_rankings"))
+    n_rankings = per_contest.join(c, "oie_id").groupBy("election_id").agg(F.sum("n").alias("n_rankings"))
     n_ballots = _distinct_count(ballot_elections(rankings, contests), ["election_id"], "ballot_id", "n_ballots")
     refused = malformed.groupBy("oie_id").agg(F.count(F.lit(1)).alias("n"))
-    n_refused = refused.join(small(c), "oie_id").groupBy("election_id").agg(F.sum("n").alias("n_refused"))
+    n_refused = refused.join(c, "oie_id").groupBy("election_id").agg(F.sum("n").alias("n_refused"))
     out = elections.select(F.col("id").alias("election_id"), "ballotingclosed")
     for part in [n_contests, n_cands, n_ballots, n_rankings, n_refused]:
         out = out.join(part, "election_id", "left")

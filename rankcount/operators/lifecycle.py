@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcount.functions.joins import small
 
 
 def tabulation_readiness(elections: DataFrame, contests: DataFrame, requests: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def tabulation_readiness(elections: DataFrame, contests: DataFrame, requests: Da
     req = requests.select("oie_id", "election_id").distinct()
     e = elections.select(F.col("id").alias("election_id"), F.col("ballotingclosed").alias("_closed"), F.lit(True).alias("_known"))
     c = contests.select(F.col("id").alias("oie_id"), "election_id", F.lit(True).alias("_owns")).distinct()
-    j = req.join(small(e), "election_id", "left").join(small(c), ["oie_id", "election_id"], "left")
+    j = req.join(e, "election_id", "left").join(c, ["oie_id", "election_id"], "left")
     status = (
         F.when(F.col("_known").isNull(), "unknown_election")
         .when(~F.col("_closed").eqNullSafe(True), "open_election")
@@ -32,12 +31,12 @@ def intake_readiness(elections: DataFrame, contests: DataFrame, candidacies: Dat
     """Per election: closed, no_candidacies, or ok for taking ballots."""
     has = (
         candidacies.select(F.col("oie_id").alias("id"))
-        .join(small(contests.select("id", "election_id")), "id")
+        .join(contests.select("id", "election_id"), "id")
         .select(F.col("election_id").alias("id"))
         .distinct()
         .withColumn("_has", F.lit(True))
     )
-    j = elections.where(F.col("id").isNotNull()).select("id", "ballotingclosed").join(small(has), "id", "left")
+    j = elections.where(F.col("id").isNotNull()).select("id", "ballotingclosed").join(has, "id", "left")
     status = (
         F.when(F.col("ballotingclosed").eqNullSafe(True), "closed")
         .when(F.col("_has").isNull(), "no_candidacies")
@@ -49,7 +48,7 @@ def intake_readiness(elections: DataFrame, contests: DataFrame, candidacies: Dat
 def reset_flags(candidacies: DataFrame, oie_ids: DataFrame) -> DataFrame:
     """Candidacies with the requested contests' flags set back to false."""
     ids = oie_ids.select(F.col("oie_id").alias("_oie")).distinct().withColumn("_hit", F.lit(True))
-    j = candidacies.join(small(ids), candidacies["oie_id"] == F.col("_oie"), "left")
+    j = candidacies.join(ids, candidacies["oie_id"] == F.col("_oie"), "left")
     return j.select(
         *[
             F.when(F.col("_hit"), F.lit(False)).otherwise(F.col("eliminated_tf")).alias("eliminated_tf")
@@ -63,8 +62,8 @@ def reset_flags(candidacies: DataFrame, oie_ids: DataFrame) -> DataFrame:
 def drop_results(results: DataFrame, candidacies: DataFrame, oie_ids: DataFrame) -> DataFrame:
     """Stored results without the rows of the requested contests' candidacies."""
     ids = oie_ids.select(F.col("oie_id")).distinct()
-    coies = candidacies.select(F.col("id").alias("candidate_oie_id"), "oie_id").join(small(ids), "oie_id")
-    return results.join(small(coies.select("candidate_oie_id")), "candidate_oie_id", "left_anti")
+    coies = candidacies.select(F.col("id").alias("candidate_oie_id"), "oie_id").join(ids, "oie_id")
+    return results.join(coies.select("candidate_oie_id"), "candidate_oie_id", "left_anti")
 
 
 def close_election(elections: DataFrame, election_id: int) -> DataFrame:

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcount.functions.expressions import first_continuing, share
-from rankcount.functions.joins import fits_broadcast, small
 from rankcount.sources.schemas import MAX_RANK
 
 # Reasons a ranking is refused, in the order they are tested.
@@ -50,7 +49,7 @@ def contest_marks(marks: DataFrame, candidacies: DataFrame) -> DataFrame:
     return (
         marks.where(F.col("ballot_id").isNotNull() & F.col("candidate_oie_id").isNotNull())
         .select("id", "ballot_id", "preference_num", "candidate_oie_id")
-        .join(small(cands), "candidate_oie_id")
+        .join(cands, "candidate_oie_id")
     )
 
 
@@ -158,7 +157,7 @@ def effective_ballots(rankings: DataFrame, candidacies: DataFrame) -> DataFrame:
     contest with no continuing candidacy exhausts all its rankings.
     """
     cont = stored_continuing(candidacies)
-    return rankings.join(small(cont), "oie_id", "left").select(
+    return rankings.join(cont, "oie_id", "left").select(
         "ballot_id",
         "oie_id",
         F.when(
@@ -184,13 +183,10 @@ def tally(
     )
     cands = candidacies.select(F.col("id").alias("coie_id"), "candidate_id")
     cont = contests.select(F.col("id").alias("oie_id"), "election_id")
-    # Totals have one row per contest that has candidacies: bounded by the
-    # candidacy table, which is checked instead of counting the totals.
-    bounded = fits_broadcast(candidacies.select("id"))
     return (
-        votes.join(small(totals, checked=bounded), "oie_id")
-        .join(small(cands), "coie_id", "left")
-        .join(small(cont), "oie_id", "left")
+        votes.join(totals, "oie_id")
+        .join(cands, "coie_id", "left")
+        .join(cont, "oie_id", "left")
         .select(
             "election_id",
             "coie_id",
@@ -208,7 +204,7 @@ def current_tally(data, max_rank: int | None = MAX_RANK) -> DataFrame:
     rankings = ballot_rankings(data.ballot_pref, data.candidate_oie, max_rank)
     profiles = ranking_profiles(rankings)
     cont = stored_continuing(data.candidate_oie)
-    eff = profiles.join(small(cont), "oie_id", "left").select(
+    eff = profiles.join(cont, "oie_id", "left").select(
         "oie_id",
         "weight",
         F.when(F.col("continuing").isNotNull(), first_continuing("ranking", "continuing")).alias(

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcount.functions.expressions import share
-from rankcount.functions.joins import fits_broadcast, small
 
 
 def eliminate_unsupported(candidacies: DataFrame, tally: DataFrame, oie_ids: DataFrame) -> DataFrame:
@@ -23,10 +22,9 @@ def eliminate_unsupported(candidacies: DataFrame, tally: DataFrame, oie_ids: Dat
     """
     req = oie_ids.select(F.col("oie_id").alias("_oie")).distinct().withColumn("_req", F.lit(True))
     voted = tally.select(F.col("coie_id").alias("id")).distinct().withColumn("_voted", F.lit(True))
-    bounded = fits_broadcast(candidacies.select("id"))
     j = candidacies.select("id", "oie_id", "eliminated_tf").join(
-        small(req), F.col("oie_id") == F.col("_oie"), "left"
-    ).join(small(voted, checked=bounded), "id", "left")
+        req, F.col("oie_id") == F.col("_oie"), "left"
+    ).join(voted, "id", "left")
     hit = F.col("_req").isNotNull() & ~F.col("eliminated_tf").eqNullSafe(True) & F.col("_voted").isNull()
     return j.select("id", F.when(hit, F.lit(True)).otherwise(F.col("eliminated_tf")).alias("eliminated_tf"))
 
@@ -53,14 +51,13 @@ def last_place(tally: DataFrame) -> DataFrame:
 
 def eliminate_last(candidacies: DataFrame, tally: DataFrame) -> DataFrame:
     """(id, eliminated_tf): everyone tied for last goes where two or more remain."""
-    bounded = fits_broadcast(candidacies.select("id"))
     lp = last_place(tally).where(F.col("can_eliminate")).select("oie_id", "lowest_votes")
     losers = (
-        tally.join(small(lp, checked=bounded), "oie_id")
+        tally.join(lp, "oie_id")
         .where(F.col("numvotes") == F.col("lowest_votes"))
         .select(F.col("coie_id").alias("id"), F.lit(True).alias("_lose"))
     )
-    j = candidacies.select("id", "eliminated_tf").join(small(losers, checked=bounded), "id", "left")
+    j = candidacies.select("id", "eliminated_tf").join(losers, "id", "left")
     return j.select("id", F.when(F.col("_lose"), F.lit(True)).otherwise(F.col("eliminated_tf")).alias("eliminated_tf"))
 
 
@@ -69,7 +66,7 @@ def round_snapshot(tally: DataFrame, round_no: int, counted_contests: DataFrame
     t = tally
     if counted_contests is not None:
         ids = counted_contests.select(F.col("id").alias("oie_id")).distinct()
-        t = t.join(small(ids), "oie_id")
+        t = t.join(ids, "oie_id")
     return t.select(
         F.col("coie_id").alias("candidate_oie_id"),
         F.lit(round_no).cast("int").alias("voting_round"),

@@ -21,8 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcount.functions.joins import small
-from rankcount.functions.lineage import cut
+from rankcount.functions.lineage import store
 from rankcount.sources.schemas import MAX_RANK
 
 
@@ -44,7 +43,7 @@ def reference_profiles(data, slates: DataFrame, max_rank: int | None = MAX_RANK)
             & F.col("preference_num").between(1, top)
         )
         .select("id", "ballot_id", "preference_num", "candidate_oie_id")
-        .join(small(cands), "candidate_oie_id")
+        .join(cands, "candidate_oie_id")
     )
     with_ballot = m.where(F.col("ballot_id").isNotNull())
     grouped = with_ballot.groupBy("ballot_id", "oie_id").agg(
@@ -75,12 +74,12 @@ def reference_profiles(data, slates: DataFrame, max_rank: int | None = MAX_RANK)
         "fanout", _long_product(F.col("sizes"))
     )
     loose = orphan.groupBy("oie_id", "coie").agg(F.count(F.lit(1)).alias("weight"))
-    return cut(profiles), cut(loose)
+    return store(profiles), store(loose)
 
 
 def reference_votes(profiles: DataFrame, loose: DataFrame):
-    def votes(state: DataFrame, state_small: bool) -> DataFrame:
-        s = small(state.select("oie_id", "continuing"), checked=state_small)
+    def votes(state: DataFrame) -> DataFrame:
+        s = state.select("oie_id", "continuing")
         p = profiles.join(s, "oie_id").select(
             "oie_id",
             "weight",

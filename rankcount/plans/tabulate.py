@@ -13,12 +13,11 @@ Each round, per contest:
 A contest with no counted ranking stops at once (``no_ballots``).  Totals
 include exhausted rankings and are fixed across rounds.
 
-Execution: profiles (distinct rankings with weights) are checkpointed once.
+Execution: profiles (distinct rankings with weights) are stored once as Parquet.
 The state is one row per unfinished contest with the array of its continuing
-candidacies; it is broadcast (its size is bounded by the candidacy table,
-checked once), so each round is one scan of the profiles and one small
-aggregation.  Decisions are window functions over the tally, which has one
-row per candidacy.  Each round's tally is checkpointed, so the plan of round
+candidacies.  Each round scans the profiles, joins the state in the way that
+Spark picks by the tables' bytes, and aggregates.  Decisions are window functions over
+the tally, which has one row per candidacy.  Each round's tally is stored, so the plan of round
 r does not contain rounds 0 to r-1.  The driver only asks whether any contest
 is unfinished; the number of passes is the longest contest's rounds.
 """
@@ -32,8 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankcount.functions.expressions import first_continuing, share
-from rankcount.functions.joins import fits_broadcast, small
-from rankcount.functions.lineage import cut
+from rankcount.functions.lineage import store
 from rankcount.operators.rankings import (
     ballot_rankings,
     contest_marks,
@@ -46,7 +44,7 @@ RESULT_COLUMNS = ["candidate_oie_id", "voting_round", "votesreceived", "pctvotes
 
 # Votes of one round: given the state (oie_id, continuing), return
 # (oie_id, coie_id, votes) for candidacies with at least one vote.
-VoteFunction = Callable[[DataFrame, bool], DataFrame]
+VoteFunction = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -74,7 +72,7 @@ def closed_contests(data: ElectionData) -> DataFrame:
     closed = data.election.where(F.col("ballotingclosed").eqNullSafe(True)).select(
         F.col("id").alias("election_id")
     )
-    return data.office_in_election.select("id", "election_id").join(small(closed), "election_id").select(
+    return data.office_in_election.select("id", "election_id").join(closed, "election_id").select(
         "id", "election_id"
     )
 
@@ -85,20 +83,20 @@ def slates_of(data: ElectionData, contests: DataFrame) -> DataFrame:
     return (
         data.candidate_oie.where(F.col("id").isNotNull())
         .select("id", "oie_id")
-        .join(small(ids), "oie_id")
+        .join(ids, "oie_id")
         .select("id", "oie_id")
     )
 
 
 def standard_profiles(data: ElectionData, slates: DataFrame, max_rank: int | None) -> DataFrame:
-    """Checkpointed ranking profiles of the slates' contests."""
+    """Stored ranking profiles of the slates' contests."""
     rankings = ballot_rankings(data.ballot_pref, slates, max_rank)
-    return cut(ranking_profiles(rankings))
+    return store(ranking_profiles(rankings))
 
 
 def standard_votes(profiles: DataFrame) -> VoteFunction:
-    def votes(state: DataFrame, state_small: bool) -> DataFrame:
-        eff = profiles.join(small(state.select("oie_id", "continuing"), checked=state_small), "oie_id")
+    def votes(state: DataFrame) -> DataFrame:
+        eff = profiles.join(state.select("oie_id", "continuing"), "oie_id")
         eff = eff.select("oie_id", "weight", first_continuing("ranking", "continuing").alias("coie_id"))
         return (
             eff.where(F.col("coie_id").isNotNull())
@@ -109,7 +107,7 @@ def standard_votes(profiles: DataFrame) -> VoteFunction:
     return votes
 
 
-def _decide(votes: DataFrame, state: DataFrame, round_no: int, state_small: bool) -> DataFrame:
+def _decide(votes: DataFrame, state: DataFrame, round_no: int) -> DataFrame:
     """Decision columns for one round's tally, per contest.
 
     Besides the per-candidacy decision, each contest's first row (by
@@ -117,7 +115,7 @@ def _decide(votes: DataFrame, state: DataFrame, round_no: int, state_small: bool
     so the next state is a filter of this table, not another aggregation.
     """
     w = Window.partitionBy("oie_id")
-    t = votes.join(small(state.select("oie_id", "total", "n_continuing"), checked=state_small), "oie_id")
+    t = votes.join(state.select("oie_id", "total", "n_continuing"), "oie_id")
     t = (
         t.withColumn("top", F.max("votes").over(w))
         .withColumn("low", F.min("votes").over(w))
@@ -160,7 +158,7 @@ def run_rounds(
     )
     cids = contests.select(F.col("id").alias("oie_id")).distinct()
     counted = cids.join(slate_arrays, "oie_id", "left").join(totals, "oie_id", "left")
-    counted = cut(
+    counted = store(
         counted.select(
             "oie_id",
             F.coalesce("continuing", F.array().cast("array<bigint>")).alias("continuing"),
@@ -168,7 +166,6 @@ def run_rounds(
             F.coalesce("office_total_votes", F.lit(0)).cast("long").alias("total"),
         )
     )
-    state_small = fits_broadcast(counted)
     no_ballots = counted.where((F.col("total") == 0) | (F.col("n_slate") == 0)).select("oie_id", "n_slate")
     state = counted.where((F.col("total") > 0) & (F.col("n_slate") > 0)).select(
         "oie_id", "continuing", "total", F.size("continuing").cast("long").alias("n_continuing")
@@ -177,12 +174,8 @@ def run_rounds(
     round_no = 0
     going = not state.isEmpty()
     while going:
-        decided = _decide(votes_fn(state, state_small), state, round_no, state_small)
-        if state_small:
-            # One row per candidacy still counting: within the broadcast bound,
-            # so one partition holds it and the checks below read one file.
-            decided = decided.coalesce(1)
-        decided = cut(decided)
+        decided = _decide(votes_fn(state), state, round_no)
+        decided = store(decided)
         rounds.append(decided.drop("next_continuing", "contest_row"))
         state = decided.where(F.col("contest_row") & F.col("stop_reason").isNull()).select(
             "oie_id",
@@ -265,8 +258,8 @@ def count_contests(
     counts them with join-based arithmetic (repeated ranks fan out), see
     :mod:`rankcount.plans.reference_mode`.
     """
-    contests = cut(contests.select("id", "election_id").distinct())
-    slates = cut(slates_of(data, contests))
+    contests = store(contests.select("id", "election_id").distinct())
+    slates = store(slates_of(data, contests))
     if mode == "standard":
         profiles = standard_profiles(data, slates, max_rank)
         totals = profiles.groupBy("oie_id").agg(F.sum("weight").cast("long").alias("office_total_votes"))
@@ -279,7 +272,7 @@ def count_contests(
         votes_fn = reference_votes(profiles, loose)
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    totals = cut(totals)
+    totals = store(totals)
     rounds, no_ballots = run_rounds(votes_fn, totals, slates, contests)
     return CountResult(
         rounds=rounds,
@@ -360,7 +353,7 @@ def contest_outcomes(count: CountResult) -> DataFrame:
     )
     log0 = count.log.where(F.col("stop_reason") == "no_ballots").select(
         "oie_id",
-        F.lit(1).cast("int").alias("n_rounds"),
+        F.lit(0).cast("int").alias("n_rounds"),
         F.lit("no_ballots").alias("stop_reason"),
         F.lit(None).cast("long").alias("leader_votes"),
         F.lit(0).cast("long").alias("office_total_votes"),
@@ -406,7 +399,7 @@ def round_transfers(count: CountResult) -> DataFrame:
         "losers",
         "next_recorded",
     )
-    moved = count.profiles.join(small(steps, checked=fits_broadcast(count.slates)), "oie_id").select(
+    moved = count.profiles.join(steps, "oie_id").select(
         "oie_id",
         "voting_round",
         "weight",
@@ -424,8 +417,7 @@ def round_transfers(count: CountResult) -> DataFrame:
 def apply_flags(candidacies: DataFrame, flags: DataFrame) -> DataFrame:
     """Candidacies with ``eliminated_tf`` replaced where ``flags`` names them."""
     f = flags.select("id", F.col("eliminated_tf").alias("_new"))
-    bounded = fits_broadcast(candidacies.select("id"))
-    return candidacies.join(small(f, checked=bounded), "id", "left").select(
+    return candidacies.join(f, "id", "left").select(
         *[
             F.coalesce("_new", "eliminated_tf").alias("eliminated_tf") if c == "eliminated_tf" else F.col(c)
             for c in candidacies.columns

@@ -8,7 +8,6 @@ fails the read instead of being silently reinterpreted.
 from __future__ import annotations
 
 import dataclasses
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +17,14 @@ from rankcount.sources.schemas import DEFAULTS, FEED_SCHEMA, SCHEMAS, STORED_TAB
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of one table below ``folder``: ``name.parquet`` if present, else ``name``."""
-    candidate = os.path.join(folder, f"{name}.parquet")
-    if folder.startswith(("s3:", "s3a:", "gs:", "abfs:", "hdfs:")) or os.path.exists(candidate):
-        return candidate
-    return os.path.join(folder, name)
+    """Path of one table below ``folder``: ``name.parquet`` if present, else ``name``.
+
+    Looked up through Hadoop's file systems, so any folder that Spark reads will do.
+    """
+    spark = SparkSession.active()
+    candidate = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    files = candidate.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{folder.rstrip('/')}/{name}" + (".parquet" if files.exists(candidate) else "")
 
 
 def apply_defaults(df: DataFrame, name: str) -> DataFrame:
