@@ -95,7 +95,17 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     holds = F.lit(True)
     for kind in KINDS:
         holds = F.when(F.col("kind") == kind, _holds(kind, F.col("value"))).otherwise(holds)
-    return placed.filter(holds).drop("nth", "gap")
+    # A word that overlaps an identifier is part of it.
+    by_start = Window.partitionBy("doc_id", "text_key").orderBy("start")
+    known = F.col("kind") != "other"
+    reached = F.max(F.when(known, F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    following = F.min(F.when(known, F.col("start"))).over(by_start.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    return (
+        placed.filter(holds)
+        .withColumn("apart", (F.coalesce(reached, F.lit(0)) <= F.col("start")) & (F.coalesce(following, "end") >= F.col("end")))
+        .filter(known | F.col("apart"))
+        .drop("nth", "gap", "apart")
+    )
 
 
 def _with_patterns(mentions: DataFrame) -> DataFrame:
@@ -172,13 +182,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     both = (
         base.join(more, key, "full")
         .withColumn("base", F.coalesce("base", none))
-        .withColumn(
-            "more",
-            F.filter(
-                F.coalesce("more", none),
-                lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])),
-            ),
-        )
+        .withColumn("more", F.coalesce("more", none))
         .select(*key, *(f"n_{k}" for k in KINDS), _listed(F.col("base")).alias("base"), _listed(F.concat("base", "more")).alias("spans"))
     )
     return (
