@@ -96,10 +96,10 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     for kind in KINDS:
         holds = F.when(F.col("kind") == kind, _holds(kind, F.col("value"))).otherwise(holds)
     # A word that overlaps an identifier is part of it.
-    by_start = Window.partitionBy("doc_id", "text_key").orderBy("start")
+    in_text = Window.partitionBy("doc_id", "text_key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     known = F.col("kind") != "other"
-    reached = F.max(F.when(known, F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    following = F.min(F.when(known, F.col("start"))).over(by_start.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    reached = F.max(F.when(known, F.col("end"))).over(in_text.orderBy("start"))
+    following = F.min(F.when(known, F.col("start"))).over(in_text.orderBy(F.desc("start")))
     return (
         placed.filter(holds)
         .withColumn("apart", (F.coalesce(reached, F.lit(0)) <= F.col("start")) & (F.coalesce(following, "end") >= F.col("end")))

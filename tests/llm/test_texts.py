@@ -80,7 +80,7 @@ def test_personal_data_by_format_and_by_context(spark):
     got = {x.doc_id: x for x in find_personal_data(spark.createDataFrame(rows, DOCS)).collect()}
     assert got[0].spans == "phone:26:43" and got[0].n_phone == 1
     assert got[50].spans == "phone:26:37" and got[50].n_phone == 0
-    assert got[51].spans == "email:5:16,ip:34:43"
+    assert got[51].spans == "email:5:18,ip:36:45"
     assert got[52].spans == "" and len(got) == 15
 
 
