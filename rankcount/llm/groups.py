@@ -22,7 +22,8 @@ def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected to, for all nodes of ``edges`` (``a``, ``b``).
 
     Each round hangs every node below its smallest neighbour, follows the pointers to their roots, and goes on
-    with the edges between roots, so long chains take few rounds.
+    with the edges between roots, so long chains take few rounds.  Pointers grow with the input, so they are
+    never broadcast.
     """
     left = cut(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
     found = None
@@ -30,15 +31,15 @@ def components(edges: DataFrame) -> DataFrame:
         up = cut(left.groupBy("a").agg(F.min("b").alias("root")).withColumnRenamed("a", "node"))
         while True:
             above = up.select(F.col("node").alias("root"), F.col("root").alias("higher"))
-            higher = cut(up.join(above, "root", "left").select("node", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("moved")))
+            higher = cut(up.join(above.hint("merge"), "root", "left").select("node", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("moved")))
             up = higher.drop("moved")
             if higher.filter("moved").isEmpty():
                 break
         at_a = up.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
         at_b = up.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
         ends = (
-            left.join(at_a, "a", "left")
-            .join(at_b, "b", "left")
+            left.join(at_a.hint("merge"), "a", "left")
+            .join(at_b.hint("merge"), "b", "left")
             .select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
         )
         left = cut(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
@@ -46,7 +47,7 @@ def components(edges: DataFrame) -> DataFrame:
             found = up
         else:
             moved = up.select(F.col("node").alias("root"), F.col("root").alias("higher"))
-            kept = found.join(moved, "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
+            kept = found.join(moved.hint("merge"), "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
             found = cut(kept.unionByName(up.join(found.select("node"), "node", "left_anti")))
     if found is None:
         return left.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -60,15 +60,17 @@ def _holds(kind: str, value: Column) -> Column:
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """Each match with the text since the match before it, whose lengths give its place."""
     gaps = F.split(text, pattern, -1)
+    # Zipped first, since a lambda would split the text again for each match.
+    beside = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), gaps, F.slice(gaps, 2, 1 << 30))
     return F.transform(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda value, nth: F.struct(
+        F.filter(beside.cast("array<struct<value:string,gap:string,next:string>>"), lambda m: m["value"].isNotNull()),
+        lambda m, nth: F.struct(
             F.lit(kind).alias("kind"),
             nth.alias("nth"),
-            value.alias("value"),
-            F.length(F.get(gaps, nth)).cast("long").alias("gap"),
-            F.right(F.get(gaps, nth), F.lit(CONTEXT)).alias("before"),
-            F.left(F.get(gaps, nth + 1), F.lit(CONTEXT)).alias("after"),
+            m["value"].alias("value"),
+            F.length(m["gap"]).cast("long").alias("gap"),
+            F.right(m["gap"], F.lit(CONTEXT)).alias("before"),
+            F.left(m["next"], F.lit(CONTEXT)).alias("after"),
         ),
     )
 
