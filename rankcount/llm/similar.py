@@ -166,7 +166,7 @@ def similar_documents(
     filled = described.filter("n_shingles > 0")
     classes = cut(filled.groupBy(*key).agg(F.min("doc_id").alias("first")))
     clusters = components(_shared_parts(docs, width, likeness)).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    members = classes.select(F.col("first").alias("doc_id"), "n_shingles").distinct().join(clusters, "doc_id")
+    members = cut(classes.select(F.col("first").alias("doc_id"), "n_shingles").distinct().join(clusters, "doc_id"))
     sizes = (
         members.groupBy("cluster")
         .agg(F.count("*").alias("sets"), F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
@@ -186,7 +186,7 @@ def similar_documents(
     if not large.isEmpty():
         links = links.unionByName(_links_between_blocks(docs, large, links, width, likeness, block_shingles))
     groups = components(links).select(F.col("node").alias("first"), "component")
-    of_class = classes.join(groups, "first", "left").select(*key, F.coalesce("component", "first").alias("component_id"))
+    of_class = cut(classes.join(groups, "first", "left").select(*key, F.coalesce("component", "first").alias("component_id")))
     linked = join_group(filled, of_class, key, "salt").select("doc_id", "n_shingles", "component_id")
     return linked.unionByName(described.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
