@@ -12,10 +12,10 @@ def join_group(rows: DataFrame, groups: DataFrame, key: list[str], salt: str) ->
     """``rows`` with the columns of ``groups``, which has one row for each ``key``.
 
     Rows meet their group by key and ``salt``, a column of ``rows``, so a large group is spread
-    over as many tasks as it has salts.
+    over as many tasks as it has salts.  Groups grow with the input, so they are never broadcast.
     """
-    by_salt = rows.select(*key, salt).distinct().join(groups, key)
-    return rows.join(by_salt, [*key, salt])
+    by_salt = rows.select(*key, salt).distinct().join(groups.hint("merge"), key)
+    return rows.join(by_salt.hint("merge"), [*key, salt])
 
 
 def components(edges: DataFrame) -> DataFrame:
