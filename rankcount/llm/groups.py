@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcount.functions.lineage import cut
+from rankcount.functions.lineage import store
 
 
 def join_group(rows: DataFrame, groups: DataFrame, key: list[str], salt: str) -> DataFrame:
@@ -23,15 +23,16 @@ def components(edges: DataFrame) -> DataFrame:
 
     Each round hangs every node below its smallest neighbour, follows the pointers to their roots, and goes on
     with the edges between roots, so long chains take few rounds.  Pointers grow with the input, so they are
-    never broadcast.
+    never broadcast.  Rounds are stored as tables, since a checkpoint passes on what the optimizer knew of
+    its rows, which grows from round to round.
     """
-    left = cut(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
+    left = store(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
     found = None
     while not left.isEmpty():
-        up = cut(left.groupBy("a").agg(F.min("b").alias("root")).withColumnRenamed("a", "node"))
+        up = store(left.groupBy("a").agg(F.min("b").alias("root")).withColumnRenamed("a", "node"))
         while True:
             above = up.select(F.col("node").alias("root"), F.col("root").alias("higher"))
-            higher = cut(up.join(above.hint("merge"), "root", "left").select("node", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("moved")))
+            higher = store(up.join(above.hint("merge"), "root", "left").select("node", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("moved")))
             up = higher.drop("moved")
             if higher.filter("moved").isEmpty():
                 break
@@ -42,13 +43,13 @@ def components(edges: DataFrame) -> DataFrame:
             .join(at_b.hint("merge"), "b", "left")
             .select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
         )
-        left = cut(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
+        left = store(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
         if found is None:
             found = up
         else:
             moved = up.select(F.col("node").alias("root"), F.col("root").alias("higher"))
             kept = found.join(moved.hint("merge"), "root", "left").select("node", F.coalesce("higher", "root").alias("root"))
-            found = cut(kept.unionByName(up.join(found.select("node"), "node", "left_anti")))
+            found = store(kept.unionByName(up.join(found.select("node"), "node", "left_anti")))
     if found is None:
         return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
     below = found.withColumnRenamed("root", "component")

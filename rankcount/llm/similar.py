@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankcount.functions.lineage import cut
+from rankcount.functions.lineage import store
 from rankcount.llm.groups import components, join_group
 from rankcount.llm.overlap_search import LIKENESS, connect
 from rankcount.llm.words import LOWER, gram_hashes, mix, pieces, text_bytes, word_hashes
@@ -161,18 +161,18 @@ def similar_documents(
     Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = cut(_described(docs, width)).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+    described = store(_described(docs, width)).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
     key = ["n_shingles", "k1", "k2"]
     filled = described.filter("n_shingles > 0")
-    classes = cut(filled.groupBy(*key).agg(F.min("doc_id").alias("first")))
+    classes = store(filled.groupBy(*key).agg(F.min("doc_id").alias("first")))
     clusters = components(_shared_parts(docs, width, likeness)).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    members = cut(classes.select(F.col("first").alias("doc_id"), "n_shingles").distinct().join(clusters, "doc_id"))
+    members = store(classes.select(F.col("first").alias("doc_id"), "n_shingles").distinct().join(clusters, "doc_id"))
     sizes = (
         members.groupBy("cluster")
         .agg(F.count("*").alias("sets"), F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
         .filter("sets > 1")
     )
-    placed = cut(
+    placed = store(
         join_group(members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))), sizes, ["cluster"], "salt").select(
             "doc_id", "cluster", "blocks", "n_shingles", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks")).alias("block")
         )
@@ -181,12 +181,12 @@ def similar_documents(
     everywhere = F.when(F.col("doc_id") == F.col("cluster"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     shown = placed.withColumn("block", F.explode(F.coalesce(everywhere, F.array("block"))))
     texts = docs.join(shown, "doc_id").withColumns({"chunk": F.lit(0).cast("long"), "query": F.lit(False)})
-    links = cut(_links(texts, width, likeness))
+    links = store(_links(texts, width, likeness))
     large = placed.filter("blocks > 1")
     if not large.isEmpty():
         links = links.unionByName(_links_between_blocks(docs, large, links, width, likeness, block_shingles))
     groups = components(links).select(F.col("node").alias("first"), "component")
-    of_class = cut(classes.join(groups, "first", "left").select(*key, F.coalesce("component", "first").alias("component_id")))
+    of_class = store(classes.join(groups, "first", "left").select(*key, F.coalesce("component", "first").alias("component_id")))
     linked = join_group(filled, of_class, key, "salt").select("doc_id", "n_shingles", "component_id")
     return linked.unionByName(described.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
@@ -199,7 +199,7 @@ def _links_between_blocks(
     grouped = large.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     counts = grouped.groupBy("cluster", "component").agg(F.count("*").alias("size"))
     main = counts.groupBy("cluster").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
-    apart = cut(grouped.join(main, "cluster").filter("component <> main"))
+    apart = store(grouped.join(main, "cluster").filter("component <> main"))
     chunks = apart.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("chunks"))
     queries = (
         apart.join(chunks, "cluster")
@@ -210,7 +210,7 @@ def _links_between_blocks(
     targets = large.join(chunks, "cluster").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).withColumn("query", F.lit(False))
     columns = ["doc_id", "cluster", "block", "chunk", "query"]
     rows = docs.join(queries.select(*columns).unionByName(targets.select(*columns)), "doc_id")
-    return cut(_links(rows, width, likeness))
+    return store(_links(rows, width, likeness))
 
 
 def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
