@@ -14,16 +14,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcount.functions.lineage import scratch_dir
+from rankcount.functions.ids import assign_consecutive
+from rankcount.functions.lineage import cut, scratch_dir
 from rankcount.operators import analytics, integrity, intake, lifecycle, rankings, reports, steps
+from rankcount.operators.batches import append_batch
 from rankcount.plans import tabulate as tab
 from rankcount.sources.schemas import MAX_RANK, STORED_TABLES
 from rankcount.sources.store import SnapshotStore
 from rankcount.sources.tables import ElectionData, load_election_data, load_feed
 
 
-def _data(spark: SparkSession, folder: str) -> ElectionData:
-    return load_election_data(spark, folder)
+def _data(spark: SparkSession, folder: str, store: SnapshotStore | None = None) -> ElectionData:
+    """The tables of ``folder``, each replaced by the store's current one where the store holds it."""
+    d = load_election_data(spark, folder)
+    if store is None:
+        return d
+    m = store.manifest()
+    return d.replace(**{name: store.read(name, m) for name in STORED_TABLES if name in m.tables})
 
 
 def _rankings(d: ElectionData, max_rank: int | None = MAX_RANK) -> DataFrame:
@@ -38,6 +45,18 @@ def _election_contests(d: ElectionData, election_id: int) -> DataFrame:
     return d.office_in_election.where(F.col("election_id") == F.lit(election_id)).select(F.col("id").alias("oie_id"))
 
 
+def _publish_flags(store: SnapshotStore, d: ElectionData, flags: DataFrame) -> DataFrame:
+    """Publish the candidacies with new elimination flags; return ids and flags as stored."""
+    table = d.candidate_oie.drop("eliminated_tf").join(flags, "id", "left").select(*d.candidate_oie.columns)
+    store.publish(replace={"candidate_oie": table})
+    return store.read("candidate_oie").select("id", "eliminated_tf")
+
+
+def _publish_table(store: SnapshotStore, name: str, rows: DataFrame) -> DataFrame:
+    store.publish(replace={name: rows})
+    return store.read(name)
+
+
 # -- counting -----------------------------------------------------------------
 
 
@@ -47,9 +66,6 @@ def publish_count(store: SnapshotStore, d: ElectionData, count: tab.CountResult)
     Rows of other contests are kept as stored; new rows get ids above the
     largest stored id.
     """
-    from rankcount.functions.ids import assign_consecutive
-    from rankcount.functions.lineage import cut
-
     stored = store.read("tabulationresult")
     counted = count.contests.select(F.col("id").alias("oie_id"))
     new = count.results
@@ -70,19 +86,19 @@ def publish_count(store: SnapshotStore, d: ElectionData, count: tab.CountResult)
 
 def tabulate_all_elections(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Count every contest of every closed election and publish the results."""
-    d = _data(spark, folder)
+    store = _store(spark, store_root, "count")
+    d = _data(spark, folder, store)
     count = tab.tabulate_all_elections(d)
-    if store_root is not None:
-        publish_count(SnapshotStore(spark, store_root), d, count)
+    publish_count(store, d, count)
     return count.results
 
 
 def tabulate_election(spark: SparkSession, folder: str, election_id: int = 1, store_root: str | None = None) -> DataFrame:
     """Count all contests of one closed election; fails for an open or unknown one."""
-    d = _data(spark, folder)
+    store = _store(spark, store_root, "count")
+    d = _data(spark, folder, store)
     count = tab.tabulate_election(d, election_id)
-    if store_root is not None:
-        publish_count(SnapshotStore(spark, store_root), d, count)
+    publish_count(store, d, count)
     return count.results
 
 
@@ -90,10 +106,10 @@ def tabulate_contest(
     spark: SparkSession, folder: str, oie_id: int = 1, election_id: int = 1, store_root: str | None = None
 ) -> DataFrame:
     """Count one contest of one closed election from round 0."""
-    d = _data(spark, folder)
+    store = _store(spark, store_root, "count")
+    d = _data(spark, folder, store)
     count = tab.tabulate_contest(d, oie_id, election_id)
-    if store_root is not None:
-        publish_count(SnapshotStore(spark, store_root), d, count)
+    publish_count(store, d, count)
     return count.results
 
 
@@ -128,8 +144,8 @@ def recount_contests(
 ) -> DataFrame:
     """Count everything, then recount the listed contests (default: odd ids of
     election 1) from stale flags, and return the whole stored result."""
-    d = _data(spark, folder)
     store = _store(spark, store_root, "recount")
+    d = _data(spark, folder, store)
     if store.read("tabulationresult") is None:
         publish_count(store, d, tab.tabulate_all_elections(d))
     if oie_ids is None:
@@ -160,10 +176,14 @@ def tally(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.current_tally(_data(spark, folder))
 
 
-def eliminate_unsupported(spark: SparkSession, folder: str, oie_ids: list[int] | None = None) -> DataFrame:
-    d = _data(spark, folder)
+def eliminate_unsupported(
+    spark: SparkSession, folder: str, oie_ids: list[int] | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Eliminate candidacies without votes and publish the flags."""
+    store = _store(spark, store_root, "flags")
+    d = _data(spark, folder, store)
     req = _election_contests(d, 1) if oie_ids is None else spark.createDataFrame([(i,) for i in oie_ids], "oie_id bigint")
-    return steps.eliminate_unsupported(d.candidate_oie, rankings.current_tally(d), req)
+    return _publish_flags(store, d, steps.eliminate_unsupported(d.candidate_oie, rankings.current_tally(d), req))
 
 
 def leader_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,14 +194,23 @@ def last_place(spark: SparkSession, folder: str) -> DataFrame:
     return steps.last_place(rankings.current_tally(_data(spark, folder)))
 
 
-def eliminate_last(spark: SparkSession, folder: str) -> DataFrame:
-    d = _data(spark, folder)
-    return steps.eliminate_last(d.candidate_oie, rankings.current_tally(d))
+def eliminate_last(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Eliminate everyone tied for last where two or more remain and publish the flags."""
+    store = _store(spark, store_root, "flags")
+    d = _data(spark, folder, store)
+    return _publish_flags(store, d, steps.eliminate_last(d.candidate_oie, rankings.current_tally(d)))
 
 
-def round_snapshot(spark: SparkSession, folder: str, round_no: int = 0) -> DataFrame:
-    d = _data(spark, folder)
-    return steps.round_snapshot(rankings.current_tally(d), round_no, tab.closed_contests(d))
+def round_snapshot(spark: SparkSession, folder: str, round_no: int = 0, store_root: str | None = None) -> DataFrame:
+    """Append the current tally to the stored results as round ``round_no``."""
+    store = _store(spark, store_root, "rounds")
+    d = _data(spark, folder, store)
+    rows = cut(steps.round_snapshot(rankings.current_tally(d), round_no, tab.closed_contests(d)))
+    stored = store.read("tabulationresult")
+    top = 0 if stored is None else stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    numbered = assign_consecutive(rows, [F.col("candidate_oie_id")], int(top) + 1, "id")
+    store.publish(append={"tabulationresult": numbered.select("id", *tab.RESULT_COLUMNS)})
+    return rows
 
 
 def tabulation_readiness(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,10 +223,19 @@ def tabulation_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.tabulation_readiness(d.election, d.office_in_election, req)
 
 
-def reset_contests(spark: SparkSession, folder: str, oie_ids: list[int] | None = None) -> DataFrame:
-    d = _data(spark, folder)
+def reset_contests(
+    spark: SparkSession, folder: str, oie_ids: list[int] | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Reinstate the contests' candidacies and drop their stored results, in one publish."""
+    store = _store(spark, store_root, "flags")
+    d = _data(spark, folder, store)
     req = _election_contests(d, 1) if oie_ids is None else spark.createDataFrame([(i,) for i in oie_ids], "oie_id bigint")
-    return lifecycle.reset_flags(d.candidate_oie, req).select("id", "eliminated_tf")
+    tables = {"candidate_oie": lifecycle.reset_flags(d.candidate_oie, req)}
+    stored = store.read("tabulationresult")
+    if stored is not None:
+        tables["tabulationresult"] = lifecycle.drop_results(stored, d.candidate_oie, req).select("id", *tab.RESULT_COLUMNS)
+    store.publish(replace=tables)
+    return store.read("candidate_oie").select("id", "eliminated_tf")
 
 
 # -- rankings -----------------------------------------------------------------
@@ -211,9 +249,11 @@ def ranking_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.ranking_profiles(_rankings(_data(spark, folder)))
 
 
-def malformed_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    d = _data(spark, folder)
-    return rankings.malformed_rankings(d.ballot_pref, d.candidate_oie)
+def malformed_rankings(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The rankings that counting refuses, written to a quarantine table."""
+    store = _store(spark, store_root, "quarantine")
+    d = _data(spark, folder, store)
+    return _publish_table(store, "malformed_rankings", rankings.malformed_rankings(d.ballot_pref, d.candidate_oie))
 
 
 def ranking_depth(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,9 +289,15 @@ def results_pivot_all_rounds(spark: SparkSession, folder: str) -> DataFrame:
     return reports.results_pivot(d, tab.tabulate_all_elections(d).results, rounds=None)
 
 
-def election_results(spark: SparkSession, folder: str, election_id: int = 1) -> DataFrame:
-    d = _data(spark, folder)
-    return reports.election_results(reports.results_pivot(d, tab.tabulate_all_elections(d).results), election_id)
+def election_results(
+    spark: SparkSession, folder: str, election_id: int = 1, store_root: str | None = None
+) -> DataFrame:
+    """One election's rounds side by side: the stored results if the store holds any, else a fresh count."""
+    store = _store(spark, store_root, "report")
+    d = _data(spark, folder, store)
+    stored = store.read("tabulationresult")
+    results = tab.tabulate_all_elections(d).results if stored is None else stored.select(*tab.RESULT_COLUMNS)
+    return reports.election_results(reports.results_pivot(d, results), election_id)
 
 
 def candidate_standings(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,8 +383,10 @@ def check_lengths(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.check_lengths(_tables(spark, folder))
 
 
-def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.integrity_report(_tables(spark, folder))
+def integrity_report(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Every violation of the current tables, written as a table."""
+    store = _store(spark, store_root, "integrity")
+    return _publish_table(store, "integrity_violations", integrity.integrity_report(_data(spark, folder, store).tables()))
 
 
 def load_election_data_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -380,15 +428,17 @@ def list_cities(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     return spark.read.schema(SCHEMAS["city"]).json(target)
 
 
-def close_election(spark: SparkSession, folder: str, election_id: int = 2) -> DataFrame:
-    return lifecycle.close_election(_data(spark, folder).election, election_id)
+def close_election(spark: SparkSession, folder: str, election_id: int = 2, store_root: str | None = None) -> DataFrame:
+    """Close an election to intake and publish the election table."""
+    store = _store(spark, store_root, "elections")
+    return _publish_table(store, "election", lifecycle.close_election(_data(spark, folder, store).election, election_id))
 
 
 # -- intake -------------------------------------------------------------------
 
 
-def _feed_status(spark: SparkSession, folder: str):
-    d = _data(spark, folder)
+def _feed_status(spark: SparkSession, folder: str, store: SnapshotStore | None = None):
+    d = _data(spark, folder, store)
     feed = intake.dedupe_ballot_feed(intake.with_feed_order(load_feed(spark, folder)))
     status = intake.contest_intake_status(d.election, d.office_in_election, d.candidate_oie)
     return d, feed, status
@@ -408,15 +458,31 @@ def dedupe_ballot_feed(spark: SparkSession, folder: str) -> DataFrame:
     return intake.dedupe_ballot_feed(intake.with_feed_order(load_feed(spark, folder)))
 
 
-def feed_rejections(spark: SparkSession, folder: str) -> DataFrame:
-    _, feed, status = _feed_status(spark, folder)
-    return intake.feed_rejections(feed, status)
+def feed_rejections(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The feed's refused records, written to a quarantine table."""
+    store = _store(spark, store_root, "quarantine")
+    _, feed, status = _feed_status(spark, folder, store)
+    return _publish_table(store, "refused_feed_records", intake.feed_rejections(feed, status))
+
+
+def _take_in(spark: SparkSession, folder: str, store: SnapshotStore, precinct: str | None, stamp: dt.datetime | None) -> None:
+    """Append the feed's accepted records that the store has not taken before."""
+    d, feed, status = _feed_status(spark, folder, store)
+    taken = store.read("intake_marks")
+    if taken is not None:
+        keys = taken.select(F.col("feed_ballot_id").alias("ballot_id"), "oie_id").distinct()
+        feed = feed.join(keys, ["ballot_id", "oie_id"], "left_anti")
+    append_batch(store, d, folder, feed, status, precinct, stamp)
 
 
-def record_ballots(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted marks of the feed: feed ballot, contest, candidacy, position."""
-    _, feed, status = _feed_status(spark, folder)
-    return intake.new_marks(intake.accepted_records(feed, status))
+def record_ballots(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Take in the feed, each ballot with its own precinct and time.
+
+    Returns the marks taken in: feed ballot, contest, candidacy, position.
+    """
+    store = _store(spark, store_root, "ballots")
+    _take_in(spark, folder, store, None, None)
+    return store.read("intake_marks")
 
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,9 +498,6 @@ def append_ballots(
     store_root: str | None = None,
 ) -> DataFrame:
     """Append the feed's accepted ballots and marks; return the ballot table after."""
-    from rankcount.operators.batches import append_batch
-
-    d, feed, status = _feed_status(spark, folder)
     store = _store(spark, store_root, "ballots")
-    append_batch(store, d, folder, feed, status, precinct, stamp)
+    _take_in(spark, folder, store, precinct, stamp)
     return store.read("ballot")
