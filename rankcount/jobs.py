@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from rankcount.functions.ids import assign_consecutive
 from rankcount.functions.lineage import cut, scratch_dir
-from rankcount.operators import analytics, integrity, intake, lifecycle, rankings, reports, steps
+from rankcount.functions.lineage import store as store_table
+from rankcount.operators import analytics, history, integrity, intake, lifecycle, rankings, reports, steps
+from rankcount.operators import head_to_head as pairs
 from rankcount.operators.batches import append_batch
+from rankcount.plans import canvass, seats, stepwise
 from rankcount.plans import tabulate as tab
 from rankcount.sources.schemas import MAX_RANK, STORED_TABLES
 from rankcount.sources.store import SnapshotStore
-from rankcount.sources.tables import ElectionData, load_election_data, load_feed
+from rankcount.sources.tables import ElectionData, load_election_data, load_feed, load_stored_counts
 
 
 def _data(spark: SparkSession, folder: str, store: SnapshotStore | None = None) -> ElectionData:
@@ -160,6 +163,32 @@ def recount_contests(
     return store.read("tabulationresult").select(*tab.RESULT_COLUMNS)
 
 
+def contest_seat_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill every seat of closed elections' contests, counting again without those already seated."""
+    return seats.contest_seat_counts(_data(spark, folder))
+
+
+def count_in_steps(
+    spark: SparkSession, folder: str, max_steps: int | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Count closed elections in stored steps, from wherever the store's count stopped.
+
+    Stops after ``max_steps`` if given. Returns the candidacies as stored, with the last round
+    recorded for each.
+    """
+    store = _store(spark, store_root, "steps")
+    d = _data(spark, folder, store)
+    taken = 0
+    while taken != max_steps and stepwise.take_step(store, d):
+        taken += 1
+    return stepwise.counted_candidacies(store)
+
+
+def precinct_canvass(spark: SparkSession, folder: str) -> DataFrame:
+    """Every round of every count by precinct, exhausted ballots included."""
+    return canvass.precinct_canvass(_data(spark, folder))
+
+
 # -- current tally under stored flags --------------------------------------------
 
 
@@ -206,10 +235,7 @@ def round_snapshot(spark: SparkSession, folder: str, round_no: int = 0, store_ro
     store = _store(spark, store_root, "rounds")
     d = _data(spark, folder, store)
     rows = cut(steps.round_snapshot(rankings.current_tally(d), round_no, tab.closed_contests(d)))
-    stored = store.read("tabulationresult")
-    top = 0 if stored is None else stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    numbered = assign_consecutive(rows, [F.col("candidate_oie_id")], int(top) + 1, "id")
-    store.publish(append={"tabulationresult": numbered.select("id", *tab.RESULT_COLUMNS)})
+    store.publish(append={"tabulationresult": stepwise.number_results(store, rows)})
     return rows
 
 
@@ -261,6 +287,12 @@ def ranking_depth(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.ranking_depth(_rankings(d), d.candidate_oie)
 
 
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two candidacies of a contest by how many voters prefer each."""
+    d = _data(spark, folder)
+    return pairs.head_to_head(store_table(rankings.ranking_profiles(_rankings(d))), d.candidate_oie)
+
+
 def unmarked_contests(spark: SparkSession, folder: str) -> DataFrame:
     d = _data(spark, folder)
     return analytics.unmarked_contests(d.office_in_election, d.candidate_oie, _rankings(d))
@@ -300,6 +332,17 @@ def election_results(
     return reports.election_results(reports.results_pivot(d, results), election_id)
 
 
+def stored_results_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest stored count of every contest, rounds side by side, without counting again."""
+    d = _data(spark, folder)
+    return reports.results_pivot(d, history.latest_results(*load_stored_counts(spark, folder), d.candidate_oie))
+
+
+def results_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored count beside the one before it, and whether its outcome changed."""
+    return history.results_history(*load_stored_counts(spark, folder))
+
+
 def candidate_standings(spark: SparkSession, folder: str) -> DataFrame:
     d = _data(spark, folder)
     count = tab.tabulate_all_elections(d)
@@ -465,9 +508,18 @@ def feed_rejections(spark: SparkSession, folder: str, store_root: str | None = N
     return _publish_table(store, "refused_feed_records", intake.feed_rejections(feed, status))
 
 
-def _take_in(spark: SparkSession, folder: str, store: SnapshotStore, precinct: str | None, stamp: dt.datetime | None) -> None:
-    """Append the feed's accepted records that the store has not taken before."""
+def _take_in(
+    spark: SparkSession,
+    folder: str,
+    store: SnapshotStore,
+    precinct: str | None = None,
+    stamp: dt.datetime | None = None,
+    election_id: int | None = None,
+) -> None:
+    """Append the feed's accepted records that the store has not taken before, of one election if given."""
     d, feed, status = _feed_status(spark, folder, store)
+    if election_id is not None:
+        feed = feed.join(_election_contests(d, election_id), "oie_id", "left_semi")
     taken = store.read("intake_marks")
     if taken is not None:
         keys = taken.select(F.col("feed_ballot_id").alias("ballot_id"), "oie_id").distinct()
@@ -481,7 +533,7 @@ def record_ballots(spark: SparkSession, folder: str, store_root: str | None = No
     Returns the marks taken in: feed ballot, contest, candidacy, position.
     """
     store = _store(spark, store_root, "ballots")
-    _take_in(spark, folder, store, None, None)
+    _take_in(spark, folder, store)
     return store.read("intake_marks")
 
 
@@ -501,3 +553,17 @@ def append_ballots(
     store = _store(spark, store_root, "ballots")
     _take_in(spark, folder, store, precinct, stamp)
     return store.read("ballot")
+
+
+def run_election(spark: SparkSession, folder: str, election_id: int = 2, store_root: str | None = None) -> DataFrame:
+    """Take in an election's arriving ballots, close it, count all its ballots and report the rounds.
+
+    Fails, and writes nothing, unless the election exists, is open and has a candidacy.
+    """
+    store = _store(spark, store_root, "election")
+    d = _data(spark, folder, store)
+    lifecycle.check_intake_allowed(d.election, d.office_in_election, d.candidate_oie, election_id)
+    _take_in(spark, folder, store, election_id=election_id)
+    close_election(spark, folder, election_id, store.root)
+    tabulate_election(spark, folder, election_id, store.root)
+    return election_results(spark, folder, election_id, store.root)

@@ -45,6 +45,14 @@ def intake_readiness(elections: DataFrame, contests: DataFrame, candidacies: Dat
     return j.select(F.col("id").alias("election_id"), status.alias("status"))
 
 
+def check_intake_allowed(elections: DataFrame, contests: DataFrame, candidacies: DataFrame, election_id: int) -> None:
+    """Raise unless the election exists, is open and has a candidacy."""
+    row = intake_readiness(elections, contests, candidacies).where(F.col("election_id") == election_id).first()
+    status = "unknown" if row is None else row["status"]
+    if status != "ok":
+        raise ValueError(f"election {election_id} takes no ballots: {status}")
+
+
 def reset_flags(candidacies: DataFrame, oie_ids: DataFrame) -> DataFrame:
     """Candidacies with the requested contests' flags set back to false."""
     ids = oie_ids.select(F.col("oie_id").alias("_oie")).distinct().withColumn("_hit", F.lit(True))

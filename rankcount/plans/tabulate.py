@@ -251,9 +251,12 @@ def count_contests(
     contests: DataFrame,
     max_rank: int | None = MAX_RANK,
     mode: str = "standard",
+    profiles: DataFrame | None = None,
 ) -> CountResult:
     """Count the given contests (id, election_id) round by round.
 
+    ``profiles`` are the contests' stored ranking profiles, where the caller has them already.
+
     ``mode='standard'`` refuses malformed rankings; ``mode='reference'``
     counts them with join-based arithmetic (repeated ranks fan out), see
     :mod:`rankcount.plans.reference_mode`.
@@ -261,7 +264,8 @@ def count_contests(
     contests = store(contests.select("id", "election_id").distinct())
     slates = store(slates_of(data, contests))
     if mode == "standard":
-        profiles = standard_profiles(data, slates, max_rank)
+        if profiles is None:
+            profiles = standard_profiles(data, slates, max_rank)
         totals = profiles.groupBy("oie_id").agg(F.sum("weight").cast("long").alias("office_total_votes"))
         votes_fn = standard_votes(profiles)
     elif mode == "reference":

@@ -131,6 +131,25 @@ RESULT_SCHEMA = StructType(
     ]
 )
 
+# Earlier counts of a contest, and the results each of them stored.
+COUNT_RUN_SCHEMA = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("oie_id", LongType()),
+        StructField("counted_at", TimestampNTZType()),
+    ]
+)
+COUNT_RESULT_SCHEMA = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("count_run_id", LongType()),
+        StructField("candidate_oie_id", LongType()),
+        StructField("voting_round", IntegerType()),
+        StructField("votesreceived", LongType()),
+        StructField("pctvotesforoffice", DecimalType(8, 5)),
+    ]
+)
+
 # A ballot arriving for an open election: one record per ballot and contest,
 # ``ranking`` lists candidacies from first choice down.
 FEED_SCHEMA = StructType(

@@ -13,7 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcount.sources.schemas import DEFAULTS, FEED_SCHEMA, SCHEMAS, STORED_TABLES
+from rankcount.sources.schemas import (
+    COUNT_RESULT_SCHEMA,
+    COUNT_RUN_SCHEMA,
+    DEFAULTS,
+    FEED_SCHEMA,
+    SCHEMAS,
+    STORED_TABLES,
+)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -110,3 +117,9 @@ def load_election_data(spark: SparkSession, folder: str, fmt: str = "parquet") -
 def load_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The arriving-ballot feed below ``folder`` as a batch DataFrame, in file order."""
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, "ballot_feed"))
+
+
+def load_stored_counts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Earlier counts below ``folder`` and the results they stored."""
+    runs = spark.read.schema(COUNT_RUN_SCHEMA).parquet(table_path(folder, "count_run"))
+    return runs, spark.read.schema(COUNT_RESULT_SCHEMA).parquet(table_path(folder, "count_result"))
