@@ -100,3 +100,19 @@ LEFT JOIN office_in_election c ON c.id = e.oie_id
 GROUP BY c.election_id, e.coie, e.oie_id, k.candidate_id, t.total
 """
 )
+
+# Rankings that prefer one candidacy of a counted contest to another.
+HEAD_TO_HEAD_SQL = (
+    "WITH "
+    + MARKS_SQL.strip()
+    + """,
+ranked AS (SELECT m.ballot_id, m.oie_id, m.coie, m.rnk FROM m JOIN valid USING (ballot_id, oie_id) WHERE m.rnk <= 11),
+pairs AS (SELECT a.oie_id, a.coie, b.coie AS rival FROM cand a JOIN cand b ON a.oie_id = b.oie_id AND a.coie <> b.coie
+          WHERE a.oie_id IN (SELECT oie_id FROM valid)),
+prefer AS (SELECT p.oie_id, p.coie, p.rival, count(a.ballot_id) FILTER (WHERE b.rnk IS NULL OR a.rnk < b.rnk) AS n
+           FROM pairs p LEFT JOIN ranked a ON a.coie = p.coie
+           LEFT JOIN ranked b ON b.coie = p.rival AND b.ballot_id = a.ballot_id GROUP BY ALL)
+SELECT x.oie_id, x.coie AS coie_id, x.rival AS rival_coie_id, x.n AS n_prefer, x.n > y.n AS wins
+FROM prefer x JOIN prefer y ON y.coie = x.rival AND y.rival = x.coie
+"""
+)

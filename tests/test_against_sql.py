@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from rankcount import jobs
-from rankcount.operators import integrity_sql, reports_sql
+from rankcount.operators import history_sql, integrity_sql, reports_sql
 from rankcount.plans import tabulate_sql
 from rankcount.sources.schemas import STORED_TABLES
 
@@ -33,6 +33,9 @@ CASES = {
     "contest_totals": (jobs.contest_totals, reports_sql.CONTEST_TOTALS_SQL),
     "malformed_rankings": (jobs.malformed_rankings, reports_sql.MALFORMED_RANKINGS_SQL),
     "tally": (jobs.tally, reports_sql.TALLY_SQL),
+    "head_to_head": (jobs.head_to_head, reports_sql.HEAD_TO_HEAD_SQL),
+    "results_history": (jobs.results_history, history_sql.RESULTS_HISTORY_SQL),
+    "stored_results_report": (jobs.stored_results_report, history_sql.STORED_RESULTS_REPORT_SQL),
 }
 
 
@@ -67,7 +70,7 @@ def test_job_matches_sql(spark, data_root, scale, name):
         pytest.skip(f"no {scale} tables")
     job, sql = CASES[name]
     con = duckdb.connect()
-    for t in STORED_TABLES:
+    for t in [*STORED_TABLES, "count_run", "count_result"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     expected = con.execute(sql).fetch_df()
     cols = list(expected.columns)
