@@ -10,6 +10,7 @@ checkpoint folder, which is shared storage on a cluster.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from rankcount.operators import head_to_head as pairs
 from rankcount.operators.batches import append_batch
 from rankcount.plans import canvass, seats, stepwise
 from rankcount.plans import tabulate as tab
-from rankcount.sources.schemas import MAX_RANK, STORED_TABLES
+from rankcount.sources.schemas import MAX_RANK, SCHEMAS, STORED_TABLES
 from rankcount.sources.store import SnapshotStore
 from rankcount.sources.tables import ElectionData, load_election_data, load_feed, load_stored_counts
 
@@ -435,30 +436,15 @@ def integrity_report(spark: SparkSession, folder: str, store_root: str | None =
 def load_election_data_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Load every table under its schema and defaults, validate, publish a snapshot.
 
-    Returns per table the rows kept (exact repeats dropped) and the rows
-    flagged by the integrity rules.  Violations are written beside the
-    snapshot; violating rows stay in it.
+    Rows repeated exactly are kept once. Returns per table its kept rows and how many of them
+    break an integrity rule. Those stay in the snapshot; violations are written beside it.
     """
-    from functools import reduce
-
-    d = _data(spark, folder)
-    violations = integrity.integrity_report(d.tables())
-    tables = {name: df.dropDuplicates() for name, df in d.tables().items()}
     store = _store(spark, store_root, "snapshot")
-    store.publish(replace={**tables, "integrity_violations": violations})
-    published = {name: store.read(name) for name in STORED_TABLES}
-    v = store.read("integrity_violations")
-    counts = [
-        spark.createDataFrame([(name,)], "table_name string").crossJoin(
-            published[name].agg(F.count(F.lit(1)).alias("n_rows"))
-        )
-        for name in STORED_TABLES
-    ]
-    rows = reduce(lambda a, b: a.unionByName(b), counts)
-    flagged = v.groupBy("table_name").agg(F.sum("n_rows").cast("long").alias("n_violations"))
-    return rows.join(flagged, "table_name", "left").select(
-        "table_name", "n_rows", F.coalesce("n_violations", F.lit(0)).cast("long").alias("n_violations")
-    )
+    folders = {name: store.write(name, df.dropDuplicates()) for name, df in _data(spark, folder).tables().items()}
+    tables = {name: spark.read.schema(SCHEMAS[name]).parquet(path) for name, path in folders.items()}
+    store.publish(replace={**folders, "integrity_violations": integrity.integrity_report(tables)})
+    violations = store.read("integrity_violations")
+    return reduce(DataFrame.unionByName, [integrity.violating_rows(name, rows, violations) for name, rows in tables.items()])
 
 
 def list_cities(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -466,8 +452,6 @@ def list_cities(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     d = _data(spark, folder)
     target = out or scratch_dir(spark, "cities")
     d.city.write.mode("errorifexists").option("ignoreNullFields", "false").json(target)
-    from rankcount.sources.schemas import SCHEMAS
-
     return spark.read.schema(SCHEMAS["city"]).json(target)
 
 

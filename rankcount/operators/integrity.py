@@ -138,6 +138,28 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def violating_rows(name: str, rows: DataFrame, violations: DataFrame) -> DataFrame:
+    """How many of a table's rows there are, and how many of them break at least one rule.
+
+    Columns: table_name, n_rows, n_violations. A row breaks a rule if it holds a key that the
+    rule lists. Rules on single rows list ids; rows that share an id all break ``pk_repeat``, so
+    matching those by id adds none.
+    """
+    keys = {f"fk_{column}": [column] for table, column, _ in FOREIGN_KEYS if table == name}
+    keys |= {rule: columns for table, rule, columns in UNIQUE_KEYS if table == name}
+    own = violations.where(F.col("table_name") == name)
+    found = [(["id"], own.where(~F.col("rule").isin(list(keys))))]
+    found += [(columns, own.where(F.col("rule") == rule)) for rule, columns in keys.items()]
+    marked = rows.select(*{column for columns, _ in found for column in columns})
+    for i, (columns, listed) in enumerate(found):
+        listed = listed.select(F.col("key").alias(f"_key{i}")).distinct()
+        marked = marked.join(listed, key_text(*columns) == F.col(f"_key{i}"), "left")
+    broken = F.coalesce(*[f"_key{i}" for i in range(len(found))]).isNotNull()
+    return marked.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(broken).alias("n_violations")).select(
+        F.lit(name).alias("table_name"), "n_rows", "n_violations"
+    )
+
+
 def defaults_filled(contests: DataFrame, candidacies: DataFrame) -> DataFrame:
     """The defaulted columns' values per row, as text: what loading fills.
 

@@ -81,7 +81,8 @@ class SnapshotStore:
             raise RuntimeError(f"manifest {m.seq} already published by another writer")
 
     # -- data ------------------------------------------------------------
-    def _new_folder(self, name: str, df: DataFrame) -> str:
+    def write(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` to a new folder of ``name``, which no reader sees until it is published."""
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(folder)
         return folder
@@ -107,17 +108,20 @@ class SnapshotStore:
 
     def publish(
         self,
-        replace: dict[str, DataFrame] | None = None,
+        replace: dict[str, DataFrame | str] | None = None,
         append: dict[str, DataFrame] | None = None,
         epoch: tuple[str, int] | None = None,
     ) -> Manifest:
-        """Write the given tables to new folders, then publish them together."""
+        """Write the given tables to new folders, then publish them together.
+
+        A replaced table may also be given as the folder that :meth:`write` returned for it.
+        """
         m = self.manifest()
         tables = {k: list(v) for k, v in m.tables.items()}
         for name, df in (replace or {}).items():
-            tables[name] = [self._new_folder(name, df)]
+            tables[name] = [df if isinstance(df, str) else self.write(name, df)]
         for name, df in (append or {}).items():
-            tables[name] = tables.get(name, []) + [self._new_folder(name, df)]
+            tables[name] = tables.get(name, []) + [self.write(name, df)]
         epochs = dict(m.epochs)
         if epoch is not None:
             epochs[epoch[0]] = epoch[1]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from builders import election_data
 from rankcount.operators import integrity
 from rankcount.sources.schemas import SCHEMAS, STORED_TABLES
 
@@ -105,3 +106,15 @@ def test_defaults_fill_only_missing_columns(spark):
     assert kept["quantity"] is None
     filled = apply_defaults(contests.drop("quantity"), "office_in_election").collect()[0]
     assert filled["quantity"] == 1
+
+
+def test_rows_are_counted_once_however_many_rules_they_break(spark):
+    marks = spark.createDataFrame(
+        # The first two share ballot and candidacy, and the ballot is unknown; the third's candidacy is unknown.
+        [(1, 9, 1, 101), (2, 9, 2, 101), (3, 1, 1, 999), (4, 1, 2, 101), (None, 1, 3, None)],
+        SCHEMAS["ballot_pref"],
+    )
+    data, _ = election_data(spark, {1: ["A"]}, [(1, 1, [(1, "A")])], ballot_pref=marks)
+    found = integrity.integrity_report(data.tables())
+    assert tuple(integrity.violating_rows("ballot_pref", marks, found).first()) == ("ballot_pref", 5, 4)
+    assert tuple(integrity.violating_rows("ballot", data.ballot, found).first()) == ("ballot", 1, 0)
