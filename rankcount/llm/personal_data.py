@@ -88,8 +88,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     rows = (
         docs.filter(text.rlike("[0-9@]"))
         # Hashed before the matches become rows; beside them, the whole text would be hashed for each.
-        .select("doc_id", F.xxhash64("text").alias("text_key"), found.alias("found"))
-        .select("doc_id", "text_key", F.inline("found"))
+        .select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+        .select("doc_id", "text_key", F.inline(found))
         .dropDuplicates(["doc_id", "text_key", "kind", "nth"])
     )
     in_text = Window.partitionBy("doc_id", "text_key", "kind").orderBy("nth")
