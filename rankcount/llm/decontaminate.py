@@ -1,9 +1,10 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
 Texts are reduced to templates: numbers, capitalised words and units become typed
-placeholders.  Windows of template words are joined by hash, and a match counts only if its
-slots are filled consistently: what stood for one value in the question stands for one value
-in the document.
+placeholders.  Windows of template words are joined by hash, and their slots must be filled
+consistently: what stood for one value in the question stands for one value in the document.
+Where a value was changed in two ways, the windows around it do not count, and what is left
+counts only in long unbroken runs.
 """
 
 from __future__ import annotations
@@ -83,18 +84,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         likely.join(items.select("item_id", "item_words", "template").distinct(), "item_id")
         .join(doc_words, "doc_id")
         .withColumn("slots", F.array_distinct(F.flatten(F.transform("places", _slots_at))))
+        .withColumn("clashes", _clashes(F.col("slots")))
+        .withColumn("fits", _covered(F.filter("places", lambda at: ~F.exists("clashes", lambda c: c.between(at, at + WIDTH - 1)))))
+        .withColumn("words", F.when(F.size("clashes") == 0, F.col("fits")).otherwise(_long_runs(F.col("fits"))))
     )
-    one_to_one = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["asked"])))
     return (
-        sides.filter(one_to_one)
-        .groupBy("doc_id", "item_id", "item_size")
-        .agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"))
-        .withColumn("n_words", F.size(F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at, at + WIDTH - 1))))))
+        sides.groupBy("doc_id", "item_id", "item_size")
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("words")))).alias("n_words"))
         .filter(F.col("n_words") >= F.least(F.lit(ENOUGH_WORDS), F.col("item_size")))
         .select("doc_id", "item_id", "n_words", (F.col("n_words") / F.col("item_size")).alias("share"))
     )
 
 
+def _covered(places: Column) -> Column:
+    """The question's words, by number, in the windows at ``places``."""
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + WIDTH - 1)))))
+
+
 def _slots_at(at: Column) -> Column:
     """The question's and the document's fillings of one window's placeholders."""
     places = F.filter(
@@ -103,11 +109,29 @@ def _slots_at(at: Column) -> Column:
     return F.transform(
         places,
         lambda i: F.struct(
-            F.get(F.col("item_words"), i).alias("asked"), F.get(F.col("doc_words"), i + F.col("shift")).alias("found")
+            i.alias("at"), F.get(F.col("item_words"), i).alias("asked"), F.get(F.col("doc_words"), i + F.col("shift")).alias("found")
         ),
     )
 
 
+def _clashes(slots: Column) -> Column:
+    """Where a changed value is filled in another way elsewhere; an unchanged value is never wrong."""
+    wrong = F.filter(
+        slots,
+        lambda s: (s["asked"] != s["found"])
+        & F.exists(slots, lambda other: (other["asked"] == s["asked"]) & (other["found"] != s["found"])),
+    )
+    return F.transform(wrong, lambda s: s["at"])
+
+
+def _long_runs(words: Column) -> Column:
+    """Those of the sorted ``words`` that stand in unbroken runs of ``ENOUGH_WORDS`` or more."""
+    firsts = F.filter(words, lambda i: ~F.array_contains(words, i - 1))
+    lasts = F.filter(words, lambda i: ~F.array_contains(words, i + 1))
+    runs = F.filter(F.zip_with(firsts, lasts, lambda a, b: F.sequence(a, b)), lambda run: F.size(run) >= ENOUGH_WORDS)
+    return F.flatten(runs)
+
+
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark question in every document."""
     return find_leaks(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -98,3 +98,19 @@ def test_benchmark_questions_with_other_numbers(spark):
     docs = [ask.format(a=12, b=5), "once upon " + ask.format(a=40, b=7) + " he said", ask.format(a=3, b=5).replace("3 more", "9 more"), "a farmer has 12 apples and no more words", None]
     got = find_leaks(spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(docs)], DOCS), items)
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(0, 1), (1, 1)}
+
+
+def leaks(spark, questions, texts):
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
+    return {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()}
+
+
+def test_benchmark_question_with_one_slot_filled_two_ways(spark):
+    ask = (
+        "a baker fills {} trays with fresh rolls and carries them to the market where people wait in line "
+        "before she gives {} rolls to each of the hungry children there"
+    )
+    names = "The {} was long and the rain fell on every roof in town. The river rose over the old bridge by night. {} boats were all lost"
+    texts = [ask.format(4, 5), ask.format(7, 9), names.format("day", "Some")]
+    assert leaks(spark, [ask.format(4, 4), names.format("day", "The")], texts) == {(0, 0), (1, 0), (2, 1)}
