@@ -1,7 +1,7 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
 Texts are reduced to templates: numbers, capitalised words and units become typed
-placeholders.  Windows of template words are joined by hash, and their slots must be filled
+placeholders.  Windows of template words, and of the words themselves in lower case, are joined by hash.  Slots must be filled
 consistently: what stood for one value in the question stands for one value in the document.
 Where a value was changed in two ways, the windows around it do not count, and what is left
 counts only in long unbroken runs.
@@ -32,6 +32,15 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
+def _folded_words(text: Column) -> Column:
+    return words_of(F.lower(text))
+
+
+def _width() -> Column:
+    """A question's window; a short question is one window."""
+    return F.least(F.lit(WIDTH), F.col("item_size"))
+
+
 def template_of(text: Column) -> Column:
     """One template word for each word of ``text``."""
     typed = F.regexp_replace(F.coalesce(text, F.lit("")), _UNIT_PATTERN, UNIT)
@@ -40,10 +49,14 @@ def template_of(text: Column) -> Column:
     return F.regexp_extract_all(typed, F.lit(WORD), F.lit(0))
 
 
-def _windows(template: Column) -> Column:
-    """Hash of the ``WIDTH`` template words from each place on."""
-    last = F.size(template) - WIDTH
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(1), last + 1), lambda at: F.xxhash64(F.slice(template, at, WIDTH))))
+def _hashed(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _windows(hashes: Column, width: int | Column = WIDTH) -> Column:
+    """Hash of the ``width`` words from each place on."""
+    last = F.size(hashes) - width
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(1), last + 1), lambda at: F.xxhash64(F.slice(hashes, at, width))))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -51,41 +64,50 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id, item_id, n_words, share``: how many words of the question's windows were found, and
     their share.  A pair counts from ``ENOUGH_WORDS`` words on, or from the whole of a shorter question.
-    Questions of fewer than ``WIDTH`` words, and windows with fewer than ``LITERALS`` plain words, match nothing, nor does a
-    null text.  Repeated rows do not change the result.  Other columns are ignored.
+    Windows with fewer than ``LITERALS`` plain words, and questions of fewer than ``WIDTH`` words, match only
+    word for word, in any case of letters.  A null text matches nothing.  Repeated rows do not change the result.  Other columns are ignored.
     """
     items = (
-        benchmark.select("item_id", template_of(F.col("text")).alias("template"), words_of(F.col("text")).alias("item_words"))
-        .filter(F.size("template") >= WIDTH)
+        benchmark.select("item_id", template_of(F.col("text")).alias("template"), _folded_words(F.col("text")).alias("item_words"))
+        .filter(F.size("template") > 0)
         .withColumn("item_size", F.size("template"))
     )
-    questions = (
-        items.select("item_id", "item_size", "template", F.posexplode(_windows(F.col("template"))).alias("item_at", "window"))
+    key = ["item_id", "item_size"]
+    alike = (
+        items.select(*key, "template", _hashed(F.col("template")).alias("hashes"))
+        .select(*key, "template", F.posexplode(_windows(F.col("hashes"))).alias("item_at", "window"))
         .filter(
             F.size(F.filter(F.slice("template", F.col("item_at") + 1, WIDTH), lambda w: ~F.rlike(w, F.lit("<(number|name|unit)>"))))
             >= LITERALS
         )
-        .select("item_id", "item_size", "item_at", "window")
-        .distinct()
     )
+    equal = items.select(*key, _hashed(F.col("item_words")).alias("hashes")).select(
+        *key, F.posexplode(_windows(F.col("hashes"), _width())).alias("item_at", "window")
+    )
+    questions = alike.select(*equal.columns).unionByName(equal).distinct()
     # A benchmark is small beside a corpus; one that is not is joined by a shuffle.
     if questions.count() <= FEW_WINDOWS:
         questions = F.broadcast(questions)
+    short = sorted(row.item_size for row in items.filter(F.col("item_size") < WIDTH).select("item_size").distinct().collect())
+    windows = [_windows(F.col("alike")), *(_windows(F.col("equal"), width) for width in [WIDTH, *short])]
     found = (
-        docs.select("doc_id", template_of(F.col("text")).alias("template"))
-        .select("doc_id", F.posexplode(_windows(F.col("template"))).alias("doc_at", "window"))
+        docs.select(
+            "doc_id", _hashed(template_of(F.col("text"))).alias("alike"), _hashed(_folded_words(F.col("text"))).alias("equal")
+        )
+        .select("doc_id", F.explode(F.array(*windows)).alias("windows"))
+        .select("doc_id", F.posexplode("windows").alias("doc_at", "window"))
         .join(questions, "window")
         .select("doc_id", "item_id", "item_size", "item_at", "doc_at", (F.col("doc_at") - F.col("item_at")).alias("shift"))
     )
     likely = found.groupBy("doc_id", "item_id", "item_size", "shift").agg(F.collect_set("item_at").alias("places"))
     # Slots are compared where question and document lie side by side.
-    doc_words = docs.select("doc_id", words_of(F.col("text")).alias("doc_words"))
+    doc_words = docs.select("doc_id", _folded_words(F.col("text")).alias("doc_words"))
     sides = (
         likely.join(items.select("item_id", "item_words", "template").distinct(), "item_id")
         .join(doc_words, "doc_id")
         .withColumn("slots", F.array_distinct(F.flatten(F.transform("places", _slots_at))))
         .withColumn("clashes", _clashes(F.col("slots")))
-        .withColumn("fits", _covered(F.filter("places", lambda at: ~F.exists("clashes", lambda c: c.between(at, at + WIDTH - 1)))))
+        .withColumn("fits", _covered(F.filter("places", lambda at: ~F.exists("clashes", lambda c: c.between(at, at + _width() - 1)))))
         .withColumn("words", F.when(F.size("clashes") == 0, F.col("fits")).otherwise(_long_runs(F.col("fits"))))
     )
     return (
@@ -98,13 +120,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _covered(places: Column) -> Column:
     """The question's words, by number, in the windows at ``places``."""
-    return F.array_sort(F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + WIDTH - 1)))))
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + _width() - 1)))))
 
 
 def _slots_at(at: Column) -> Column:
     """The question's and the document's fillings of one window's placeholders."""
     places = F.filter(
-        F.sequence(at, at + WIDTH - 1), lambda i: F.rlike(F.get(F.col("template"), i), F.lit("<(number|name|unit)>"))
+        F.sequence(at, at + _width() - 1), lambda i: F.rlike(F.get(F.col("template"), i), F.lit("<(number|name|unit)>"))
     )
     return F.transform(
         places,

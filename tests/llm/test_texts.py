@@ -114,3 +114,14 @@ def test_benchmark_question_with_one_slot_filled_two_ways(spark):
     names = "The {} was long and the rain fell on every roof in town. The river rose over the old bridge by night. {} boats were all lost"
     texts = [ask.format(4, 5), ask.format(7, 9), names.format("day", "Some")]
     assert leaks(spark, [ask.format(4, 4), names.format("day", "The")], texts) == {(0, 0), (1, 0), (2, 1)}
+
+
+def test_benchmark_questions_word_for_word(spark):
+    asks = [
+        "Who won the 2008 Nobel Prize in Physics, Chemistry?",
+        "Did Anna Meyer pay Ben Roth 12 dollars for 3 books?",
+        "How deep is Loch Ness?",
+        "a farmer walks to the old mill and brings home flour for the bread of the week",
+    ]
+    texts = [f"They asked: {asks[0]} Nobody knew.", asks[1], f"well {asks[2]}", asks[3].upper(), "How deep is Loch Lomond?", "Did Eva Brandt pay Tom Roth 9 dollars for 4 pens?"]
+    assert leaks(spark, asks, texts) == {(i, i) for i in range(4)}
