@@ -62,8 +62,8 @@ def _windows(hashes: Column, width: int | Column = WIDTH) -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document (``doc_id, text``) and a question (``item_id, text``) that it holds.
 
-    Returns ``doc_id, item_id, n_words, share``: how many words of the question's windows were found, and
-    their share.  A pair counts from ``ENOUGH_WORDS`` words on, or from the whole of a shorter question.
+    Returns ``doc_id, item_id, n_words, share``: how many words of the question's windows were found in one
+    stretch of the document, at most about twice as long as the question, and their share.  A pair counts from ``ENOUGH_WORDS`` words on, or from the whole of a shorter question.
     Windows with fewer than ``LITERALS`` plain words, and questions of fewer than ``WIDTH`` words, match only
     word for word, in any case of letters.  A null text matches nothing.  Repeated rows do not change the result.  Other columns are ignored.
     """
@@ -110,9 +110,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .withColumn("fits", _covered(F.filter("places", lambda at: ~F.exists("clashes", lambda c: c.between(at, at + _width() - 1)))))
         .withColumn("words", F.when(F.size("clashes") == 0, F.col("fits")).otherwise(_long_runs(F.col("fits"))))
     )
+    # A stretch is four steps of half a question; parts that span at most three always share one.
+    step = F.ceil(F.col("item_size") / 2)
+    first, last = (F.floor((F.col("shift") + edge("words")) / step) for edge in (F.array_min, F.array_max))
+    filled = F.transform(
+        F.filter("slots", lambda s: F.array_contains("words", s["at"])), lambda s: F.struct(s["asked"].alias("asked"), s["found"].alias("found"))
+    )
+    changed = F.exists("slots", lambda s: s["asked"] != s["found"])
+    part = F.struct(changed.alias("changed"), (-F.size("words")).alias("size"), F.col("words"), filled.alias("slots"))
     return (
-        sides.groupBy("doc_id", "item_id", "item_size")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_set("words")))).alias("n_words"))
+        sides.select("doc_id", "item_id", "item_size", part.alias("part"), F.explode(F.sequence(last - 3, first)).alias("stretch"))
+        .groupBy("doc_id", "item_id", "item_size", "stretch")
+        .agg(F.size(_agreeing_words(F.array_sort(F.collect_set("part")))).alias("n_words"))
+        .groupBy("doc_id", "item_id", "item_size")
+        .agg(F.max("n_words").alias("n_words"))
         .filter(F.col("n_words") >= F.least(F.lit(ENOUGH_WORDS), F.col("item_size")))
         .select("doc_id", "item_id", "n_words", (F.col("n_words") / F.col("item_size")).alias("share"))
     )
@@ -146,6 +157,26 @@ def _clashes(slots: Column) -> Column:
     return F.transform(wrong, lambda s: s["at"])
 
 
+def _agreeing_words(parts: Column) -> Column:
+    """The question's words in ``parts``, without parts that fill a slot in another way than those before them."""
+
+    def add(held: Column, part: Column) -> Column:
+        clash = F.exists(
+            part["slots"],
+            lambda s: (s["asked"] != s["found"])
+            & F.exists(held["slots"], lambda other: (other["asked"] == s["asked"]) & (other["found"] != s["found"])),
+        )
+        both = F.struct(
+            F.array_union(held["words"], part["words"]).alias("words"), F.array_union(held["slots"], part["slots"]).alias("slots")
+        )
+        return F.when(clash, held).otherwise(both)
+
+    none = F.struct(
+        F.array().cast("array<int>").alias("words"), F.array().cast("array<struct<asked:string,found:string>>").alias("slots")
+    )
+    return F.aggregate(parts, none, add, lambda held: held["words"])
+
+
 def _long_runs(words: Column) -> Column:
     """Those of the sorted ``words`` that stand in unbroken runs of ``ENOUGH_WORDS`` or more."""
     firsts = F.filter(words, lambda i: ~F.array_contains(words, i - 1))

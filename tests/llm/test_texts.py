@@ -125,3 +125,15 @@ def test_benchmark_questions_word_for_word(spark):
     ]
     texts = [f"They asked: {asks[0]} Nobody knew.", asks[1], f"well {asks[2]}", asks[3].upper(), "How deep is Loch Lomond?", "Did Eva Brandt pay Tom Roth 9 dollars for 4 pens?"]
     assert leaks(spark, asks, texts) == {(i, i) for i in range(4)}
+
+
+def test_benchmark_question_in_one_stretch(spark):
+    start, end = "{} bought fresh bread and milk in {}", "then {} walked home along the river to {}"
+    ask = f"{start} {end}".format("Anna", "Bonn", "Anna", "Köln")
+    near = f"{start} or so it was said {end}"
+    texts = [
+        near.format("Eva", "Rom", "Eva", "Genf"),
+        near.format("Eva", "Rom", "Ida", "Genf"),
+        start.format("Anna", "Bonn") + " word" * 500 + " " + end.format("Anna", "Köln"),
+    ]
+    assert leaks(spark, [ask], texts) == {(0, 0)}
