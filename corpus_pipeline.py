@@ -19,8 +19,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language; name the language where none was given."""
-    known = identify_languages(docs.select(*COLUMNS), fit_languages(docs)).filter(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents in no language; name the language where none was given.
+
+    If no document has a language to learn from, it stays null, and only those without a letter are dropped.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    known = identify_languages(docs.select(*COLUMNS), model).filter(F.col("lang_pred") != UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
