@@ -43,13 +43,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources until the sources have their target weights."""
-    return mix_sources(docs).select(*COLUMNS)
+    """Repeat documents of small sources until the sources have their target weights; ``mix_order`` sorts the mix."""
+    return mix_sources(docs).select(*COLUMNS, "mix_order")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as blocks of token ids."""
-    return token_blocks(docs, default_tokenizer())
+    """The documents as blocks of token ids, in the order of the mix."""
+    return token_blocks(docs, default_tokenizer(), order="mix_order")
 
 
 STAGES = [

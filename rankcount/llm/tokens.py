@@ -2,7 +2,7 @@
 
 A row of the table is a block of whole documents: their ids in one packed stream
 (see ``packed_ids``), with the offsets that find a document in it.  Blocks follow
-each other in ascending ``doc_id`` order.
+each other in ascending ``doc_id`` order, or in another that the caller names.
 """
 
 from __future__ import annotations
@@ -136,11 +136,11 @@ def shared_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
+def token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, order: str = "doc_id") -> DataFrame:
     """Blocks of the token ids of every whole ``text`` in ``docs``, each text followed by ``end_id``.
 
-    Texts are dealt by ranges of ``doc_id`` and encoded in order; a null text is empty.
-    Documents with one id follow each other in any order.  Other columns are ignored.
+    Texts are dealt by ranges of the column ``order`` and encoded in its order, then by ``doc_id``; a null text is empty.
+    Documents equal in both follow each other in any order.  Other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
@@ -176,8 +176,9 @@ def token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) ->
         if ids:
             yield block(part, number, before, ids, doc_ids)
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return ordered.mapInArrow(to_blocks, BLOCKS)
+    keys = list(dict.fromkeys([order, "doc_id"]))
+    ordered = docs.withColumn("doc_id", F.col("doc_id").cast("long")).select(*keys, "text").repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return ordered.select("doc_id", "text").mapInArrow(to_blocks, BLOCKS)
 
 
 def read_tokens(blocks: DataFrame) -> DataFrame:
