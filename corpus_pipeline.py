@@ -31,9 +31,13 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its five-word shingles."""
+    """Keep the first document of each group that shares four fifths of its five-word shingles.
+
+    Of rows with the same ``doc_id`` and text, one stays.
+    """
     groups = similar_documents(docs, width=5, likeness=80)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*COLUMNS)
+    first = docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    return first.dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stages from raw documents to token blocks on made-up rows."""
 
-from corpus_pipeline import known_language, mixed, packed
+from corpus_pipeline import known_language, mixed, one_of_similar, packed
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -19,3 +19,9 @@ def test_token_blocks_follow_the_mix(spark):
     assert ids == [r.doc_id for r in mix.orderBy("mix_order", "doc_id").collect()]
     share = sum(i >= 300 for i in ids) / len(ids)
     assert all(abs(sum(i >= 300 for i in ids[a : a + 100]) / 100 - share) < 0.2 for a in range(0, len(ids) - 99, 100))
+
+
+def test_rows_loaded_twice_stay_once(spark):
+    rows = [(1, "some plain words in a row here", "en", "a", 30), (2, "nothing like the others at all", "en", "a", 30)]
+    got = one_of_similar(spark, spark.createDataFrame(rows * 2, DOCS), "").collect()
+    assert sorted(r.doc_id for r in got) == [1, 2]
