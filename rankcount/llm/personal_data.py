@@ -28,7 +28,6 @@ _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 VALID_IP = rf"^{_PART}(?:\.{_PART}){{3}}$"
 CONTEXT = 60
 LETTERS = r"\p{L}+"
-ROUNDS = 3
 
 
 def _digits(value: Column) -> Column:
@@ -126,14 +125,14 @@ def discover(mentions: DataFrame, least_seeds: int = 5, trust: float = 0.8) -> D
 
     A pattern is trusted for a kind if it surrounds at least ``least_seeds`` accepted values and
     the mean score of all values that it surrounds reaches ``trust``.  Values are accepted at the same
-    score, and count as seeds in the next round.
+    score, and count as seeds in the next round.  Rounds go on until one adds no value; accepted values stay.
     """
     edges = cut(_with_patterns(mentions))
     seeds = mentions.filter("kind <> 'other'").select("value", "kind").distinct().withColumn("score", F.lit(1.0))
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("values"))
     known = cut(seeds)
-    accepted = known
-    for _ in range(ROUNDS):
+    accepted, before, now = known, -1, known.select("value").distinct().count()
+    while now > before:
         trusted = (
             edges.join(accepted, "value")
             .groupBy("pattern", "kind")
@@ -144,7 +143,7 @@ def discover(mentions: DataFrame, least_seeds: int = 5, trust: float = 0.8) -> D
             .filter(F.col("worth") >= trust)
         )
         misses = F.exp(F.sum(F.log(F.greatest(1 - F.col("worth"), F.lit(1e-9)))))
-        scored = (
+        scored = cut(
             edges.join(trusted.select("pattern", "kind", "worth"), "pattern")
             .join(known.select("value"), "value", "left_anti")
             .groupBy("value", "kind")
@@ -153,7 +152,8 @@ def discover(mentions: DataFrame, least_seeds: int = 5, trust: float = 0.8) -> D
             .agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"), F.max("score").alias("score"))
             .filter(F.col("score") >= trust)
         )
-        accepted = cut(known.unionByName(scored))
+        accepted = cut(accepted.join(scored.select("value"), "value", "left_anti").unionByName(scored))
+        before, now = now, accepted.select("value").distinct().count()
     return accepted.join(known.select("value"), "value", "left_anti").select("value", "kind")
 
 

@@ -84,6 +84,15 @@ def test_personal_data_by_format_and_by_context(spark):
     assert got[52].spans == "" and len(got) == 15
 
 
+def test_personal_data_learnt_over_many_steps(spark):
+    # Made-up identifiers; each group shares its phrase with the next, smaller one.
+    phrases = ["please call {} before noon", "our member {} has paid", "with badge {} at work", "see locker {} down there"]
+    groups = [[f"+1 (212) 55{i:05d}" for i in range(625)], *([f"id{n}{i:05d}" for i in range(size)] for n, size in enumerate([125, 25, 5, 1]))]
+    texts = [phrase.format(value) for k, phrase in enumerate(phrases) for value in groups[k] + groups[k + 1]]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
+    assert find_personal_data(docs).filter("spans = ''").count() == 0
+
+
 def test_mix_reads_all_and_repeats_small_sources(spark):
     rows = [(i, "w " * 10, None, "large" if i < 900 else None, None) for i in range(1000)] + [(2000, None, None, "empty", None)]
     mixed = mix_sources(spark.createDataFrame(rows, DOCS), most_repeats=2.0).collect()
