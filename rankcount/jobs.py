@@ -38,7 +38,7 @@ def _data(spark: SparkSession, folder: str, store: SnapshotStore | None = None)
 
 
 def _rankings(d: ElectionData, max_rank: int | None = MAX_RANK) -> DataFrame:
-    return rankings.ballot_rankings(d.ballot_pref, d.candidate_oie, max_rank)
+    return rankings.ballot_rankings(rankings.thin_marks(d.ballot_pref), d.candidate_oie, max_rank)
 
 
 def _store(spark: SparkSession, store_root: str | None, name: str) -> SnapshotStore:
@@ -64,11 +64,11 @@ def _publish_table(store: SnapshotStore, name: str, rows: DataFrame) -> DataFram
 # -- counting -----------------------------------------------------------------
 
 
-def publish_count(store: SnapshotStore, d: ElectionData, count: tab.CountResult) -> None:
+def publish_count(store: SnapshotStore, d: ElectionData, count: tab.CountResult, name: str = "count") -> None:
     """Replace the counted contests' stored results and flags, in one publish.
 
     Rows of other contests are kept as stored; new rows get ids above the
-    largest stored id.
+    largest stored id. Refused rankings are published beside them, and the count called ``name`` is over.
     """
     stored = store.read("tabulationresult")
     counted = count.contests.select(F.col("id").alias("oie_id"))
@@ -85,35 +85,43 @@ def publish_count(store: SnapshotStore, d: ElectionData, count: tab.CountResult)
     cands = store.read("candidate_oie")
     cands = d.candidate_oie if cands is None else cands
     flags = cut(tab.apply_flags(cands, count.final_flags))
-    store.publish(replace={"tabulationresult": table, "candidate_oie": flags})
+    refused = {}
+    if count.malformed is not None:
+        earlier = store.read("malformed_rankings")
+        others = [] if earlier is None else [earlier.join(counted, "oie_id", "left_anti")]
+        refused = {"malformed_rankings": reduce(DataFrame.unionByName, others, count.malformed)}
+    tab.end_count(store, name, tabulationresult=table, candidate_oie=flags, **refused)
 
 
 def tabulate_all_elections(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Count every contest of every closed election and publish the results."""
-    store = _store(spark, store_root, "count")
+    """Count every contest of every closed election and publish the results.
+
+    If ``store_root`` has a count of all elections that was stopped, this one goes on with its next round.
+    """
+    store, name = _store(spark, store_root, "count"), "count_of_all"
     d = _data(spark, folder, store)
-    count = tab.tabulate_all_elections(d)
-    publish_count(store, d, count)
+    count = tab.tabulate_all_elections(d, book=store, name=name)
+    publish_count(store, d, count, name)
     return count.results
 
 
 def tabulate_election(spark: SparkSession, folder: str, election_id: int = 1, store_root: str | None = None) -> DataFrame:
-    """Count all contests of one closed election; fails for an open or unknown one."""
-    store = _store(spark, store_root, "count")
+    """Count all contests of one closed election, going on with a stopped count; fails for an open or unknown one."""
+    store, name = _store(spark, store_root, "count"), f"count_of_election_{election_id}"
     d = _data(spark, folder, store)
-    count = tab.tabulate_election(d, election_id)
-    publish_count(store, d, count)
+    count = tab.tabulate_election(d, election_id, store, name)
+    publish_count(store, d, count, name)
     return count.results
 
 
 def tabulate_contest(
     spark: SparkSession, folder: str, oie_id: int = 1, election_id: int = 1, store_root: str | None = None
 ) -> DataFrame:
-    """Count one contest of one closed election from round 0."""
-    store = _store(spark, store_root, "count")
+    """Count one contest of one closed election from round 0, or go on with a stopped count of it."""
+    store, name = _store(spark, store_root, "count"), f"count_of_contest_{oie_id}"
     d = _data(spark, folder, store)
-    count = tab.tabulate_contest(d, oie_id, election_id)
-    publish_count(store, d, count)
+    count = tab.tabulate_contest(d, oie_id, election_id, store, name)
+    publish_count(store, d, count, name)
     return count.results
 
 
@@ -280,7 +288,7 @@ def malformed_rankings(spark: SparkSession, folder: str, store_root: str | None
     """The rankings that counting refuses, written to a quarantine table."""
     store = _store(spark, store_root, "quarantine")
     d = _data(spark, folder, store)
-    return _publish_table(store, "malformed_rankings", rankings.malformed_rankings(d.ballot_pref, d.candidate_oie))
+    return _publish_table(store, "malformed_rankings", rankings.malformed_rankings(rankings.thin_marks(d.ballot_pref), d.candidate_oie))
 
 
 def ranking_depth(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,7 +391,7 @@ def election_summary(spark: SparkSession, folder: str) -> DataFrame:
         d.office_in_election,
         d.candidate_oie,
         _rankings(d),
-        rankings.malformed_rankings(d.ballot_pref, d.candidate_oie),
+        rankings.malformed_rankings(rankings.thin_marks(d.ballot_pref), d.candidate_oie),
     )
 
 

@@ -26,8 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcount.functions.expressions import first_continuing, share
+from rankcount.functions.lineage import store
 from rankcount.sources.schemas import MAX_RANK
 
+#: A ballot with more marks than this is reduced before its rankings are built.
+MANY_MARKS = 10_000
+
 # Reasons a ranking is refused, in the order they are tested.
 MALFORMED_REASONS = ["bad_rank", "repeated_candidacy", "repeated_rank", "no_rank_one"]
 
@@ -42,17 +46,46 @@ def candidacy_contests(candidacies: DataFrame) -> DataFrame:
 def contest_marks(marks: DataFrame, candidacies: DataFrame) -> DataFrame:
     """Marks that belong to a ranking, with their contest.
 
-    Columns: id, ballot_id, oie_id, preference_num, candidate_oie_id.
+    Columns: id, ballot_id, oie_id, preference_num, candidate_oie_id, and ``left_out`` where ``marks`` has it.
     Copies of a mark are still present here.
     """
     cands = candidacy_contests(candidacies)
     return (
         marks.where(F.col("ballot_id").isNotNull() & F.col("candidate_oie_id").isNotNull())
-        .select("id", "ballot_id", "preference_num", "candidate_oie_id")
+        .select("id", "ballot_id", "preference_num", "candidate_oie_id", *[c for c in marks.columns if c == "left_out"])
         .join(cands, "candidate_oie_id")
     )
 
 
+def thin_marks(marks: DataFrame, many: int = MANY_MARKS) -> DataFrame:
+    """``marks`` without those that cannot change a ranking, for ballots that hold more than ``many``.
+
+    Such a ballot marks some candidacy again and again. Of its marks for one candidacy, the ones with the smallest and the
+    largest id stay, and one with a bad rank; they show whether the ranking is refused and why. ``left_out``
+    counts the others. So no row ever gathers more than ``many`` marks. Without such ballots ``marks`` come back as they are.
+    """
+    per_ballot = marks.where(F.col("ballot_id").isNotNull()).groupBy("ballot_id").agg(F.count(F.lit(1)).alias("n"))
+    crowded = store(per_ballot.where(F.col("n") > many).select("ballot_id"))
+    if crowded.isEmpty():
+        return marks
+    mark = F.struct("id", "preference_num")
+    bad = F.col("preference_num").isNull() | (F.col("preference_num") < 1)
+    kept = F.array_distinct(F.array_compact(F.array("low", "high", "bad")))
+    thinned = (
+        marks.join(crowded, "ballot_id", "left_semi")
+        .groupBy("ballot_id", "candidate_oie_id")
+        .agg(F.min(mark).alias("low"), F.max(mark).alias("high"), F.min(F.when(bad, mark)).alias("bad"), F.count_distinct("id").alias("n"))
+        .select("ballot_id", "candidate_oie_id", F.posexplode(kept), (F.col("n") - F.size(kept)).alias("rest"))
+    )
+    columns = ["id", "ballot_id", "preference_num", "candidate_oie_id"]
+    others = marks.join(crowded, "ballot_id", "left_anti").select(*columns, F.lit(0).cast("long").alias("left_out"))
+    return others.unionByName(
+        thinned.select(
+            "col.id", "ballot_id", "col.preference_num", "candidate_oie_id", F.when(F.col("pos") == 0, F.col("rest")).otherwise(0).alias("left_out")
+        )
+    )
+
+
 def _reason(m: Column) -> Column:
     n = F.size(m)
     bad_rank = F.exists(m, lambda x: x["rank"].isNull() | (x["rank"] < 1))
@@ -74,6 +107,7 @@ def ranking_marks(marks: DataFrame, candidacies: DataFrame) -> DataFrame:
     n_marks, reason (NULL for a counted ranking).
     """
     m = contest_marks(marks, candidacies)
+    thinned = "left_out" in m.columns
     grouped = m.groupBy("ballot_id", "oie_id").agg(
         F.collect_set(
             F.struct(
@@ -81,13 +115,15 @@ def ranking_marks(marks: DataFrame, candidacies: DataFrame) -> DataFrame:
                 F.col("candidate_oie_id").alias("coie"),
                 F.col("id").alias("id"),
             )
-        ).alias("marks")
+        ).alias("marks"),
+        *([F.sum("left_out").alias("left_out")] if thinned else []),
     )
+    n_marks = F.size(F.array_distinct(F.transform("marks", lambda x: x["id"]))).cast("long")
     return grouped.select(
         "ballot_id",
         "oie_id",
         "marks",
-        F.size(F.array_distinct(F.transform("marks", lambda x: x["id"]))).cast("long").alias("n_marks"),
+        (n_marks + F.col("left_out") if thinned else n_marks).alias("n_marks"),
         _reason(F.col("marks")).alias("reason"),
     )
 
@@ -131,6 +167,23 @@ def ranking_profiles(rankings: DataFrame) -> DataFrame:
     return rankings.groupBy("oie_id", "ranking").agg(F.count(F.lit(1)).alias("weight"))
 
 
+def judged_profiles(marks: DataFrame, candidacies: DataFrame, max_rank: int | None = MAX_RANK) -> DataFrame:
+    """Ranking profiles and refused rankings, from one pass over the marks.
+
+    Columns: oie_id, ranking, weight, reason, ballot_id, n_marks. A counted ranking's profile has only the first three;
+    a refused ranking has a row of its own without ``ranking``.
+    """
+    refused = F.col("reason").isNotNull()
+    rows = ranking_marks(thin_marks(marks), candidacies).select(
+        "oie_id",
+        F.when(~refused, _ranking_list(F.col("marks"), max_rank)).alias("ranking"),
+        "reason",
+        F.when(refused, F.col("ballot_id")).alias("ballot_id"),
+        F.when(refused, F.col("n_marks")).alias("n_marks"),
+    )
+    return rows.groupBy("oie_id", "ranking", "reason", "ballot_id", "n_marks").agg(F.count(F.lit(1)).alias("weight"))
+
+
 def contest_totals(rankings: DataFrame) -> DataFrame:
     """Counted rankings per contest, exhausted ones included.
 
@@ -201,7 +254,7 @@ def tally(
 
 def current_tally(data, max_rank: int | None = MAX_RANK) -> DataFrame:
     """The tally of every contest under the stored flags, from an ElectionData."""
-    rankings = ballot_rankings(data.ballot_pref, data.candidate_oie, max_rank)
+    rankings = ballot_rankings(thin_marks(data.ballot_pref), data.candidate_oie, max_rank)
     profiles = ranking_profiles(rankings)
     cont = stored_continuing(data.candidate_oie)
     eff = profiles.join(cont, "oie_id", "left").select(

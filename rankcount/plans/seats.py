@@ -11,9 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcount.functions.lineage import store
-from rankcount.plans.tabulate import closed_contests, run_rounds, slates_of, standard_profiles, standard_votes
+from rankcount.functions.lineage import scratch_dir, store
+from rankcount.plans.tabulate import closed_contests, run_rounds, slates_of, standard_profiles
+from rankcount.plans.transfers import Transfers
 from rankcount.sources.schemas import MAX_RANK
+from rankcount.sources.store import SnapshotStore
 from rankcount.sources.tables import ElectionData
 
 
@@ -37,11 +39,12 @@ def contest_seat_counts(data: ElectionData, max_rank: int | None = MAX_RANK) ->
     slates = store(slates_of(data, contests))
     profiles = standard_profiles(data, slates, max_rank)
     totals = store(profiles.groupBy("oie_id").agg(F.sum("weight").alias("office_total_votes")))
-    votes = standard_votes(profiles)
+    spark = contests.sparkSession
     left = store(contest_seats(data.office_in_election.join(contests, "id", "left_semi"), data.office))
     counts = []
     while not counts or not left.isEmpty():
-        rounds, _ = run_rounds(votes, totals, slates, left.select(F.col("oie_id").alias("id")))
+        book = SnapshotStore(spark, scratch_dir(spark, "seats"))
+        rounds, _ = run_rounds(Transfers(book, "count_held", profiles), totals, slates, left.select(F.col("oie_id").alias("id")), book)
         last = rounds.groupBy("oie_id").agg(F.max("voting_round").alias("voting_round"))
         leaders = rounds.where(F.col("votes") == F.col("top")).join(last, ["oie_id", "voting_round"])
         needed = leaders.groupBy("oie_id").agg(F.count(F.lit(1)).alias("needed"))

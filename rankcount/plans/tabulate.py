@@ -13,39 +13,55 @@ Each round, per contest:
 A contest with no counted ranking stops at once (``no_ballots``).  Totals
 include exhausted rankings and are fixed across rounds.
 
-Execution: profiles (distinct rankings with weights) are stored once as Parquet.
-The state is one row per unfinished contest with the array of its continuing
-candidacies.  Each round scans the profiles, joins the state in the way that
-Spark picks by the tables' bytes, and aggregates.  Decisions are window functions over
-the tally, which has one row per candidacy.  Each round's tally is stored, so the plan of round
-r does not contain rounds 0 to r-1.  The driver only asks whether any contest
-is unfinished; the number of passes is the longest contest's rounds.
+Execution: profiles (distinct rankings with weights) are built once.  Every round then moves only the
+rankings of the candidacies eliminated before it (:mod:`rankcount.plans.transfers`) and decides with window functions
+over the tally, which has one row per candidacy.  A round's tally, its decisions and the rankings that moved are
+published together in a snapshot store before the next round starts.  So the plan of round r does not contain rounds
+0 to r-1, anyone can follow a count by reading the store, and a count that was stopped goes on with its next round.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rankcount.functions.expressions import first_continuing, share
-from rankcount.functions.lineage import store
+from rankcount.functions.lineage import scratch_dir, store
 from rankcount.operators.rankings import (
     ballot_rankings,
     contest_marks,
+    contest_totals,
+    judged_profiles,
     ranking_profiles,
+    thin_marks,
 )
+from rankcount.plans.transfers import Transfers
 from rankcount.sources.schemas import MAX_RANK
+from rankcount.sources.store import SnapshotStore
 from rankcount.sources.tables import ElectionData
 
+log = logging.getLogger(__name__)
+
 RESULT_COLUMNS = ["candidate_oie_id", "voting_round", "votesreceived", "pctvotesforoffice"]
 
 # Votes of one round: given the state (oie_id, continuing), return
 # (oie_id, coie_id, votes) for candidacies with at least one vote.
 VoteFunction = Callable[[DataFrame], DataFrame]
 
+START = "oie_id bigint, continuing array<bigint>, n_slate bigint, total bigint"
+ROUNDS = (
+    "oie_id bigint, coie_id bigint, voting_round int, votes bigint, total bigint, top bigint, pct decimal(8,5), "
+    "largest_pct decimal(8,5), n_unsupported bigint, eliminated boolean, stop_reason string, "
+    "next_continuing array<bigint>, n_eliminated bigint, contest_row boolean"
+)
+PROFILES = "oie_id bigint, ranking array<bigint>, reason string, ballot_id bigint, n_marks bigint, weight bigint"
+CONTESTS = "id bigint, election_id bigint"
+SLATES = "id bigint, oie_id bigint"
+
 
 @dataclass(frozen=True)
 class CountResult:
@@ -54,7 +70,8 @@ class CountResult:
     ``rounds``: one row per recorded candidacy and round, with the contest's
     decision columns.  ``results``: the stored result rows.  ``log``: one row
     per contest and round taken.  ``final_flags``: (id, eliminated_tf) for
-    the candidacies of counted contests as the count ended.
+    the candidacies of counted contests as the count ended.  ``malformed``: refused
+    rankings (ballot_id, oie_id, n_marks, reason), where the count built the rankings itself.
     """
 
     rounds: DataFrame
@@ -65,6 +82,7 @@ class CountResult:
     slates: DataFrame
     totals: DataFrame
     profiles: DataFrame | None
+    malformed: DataFrame | None = None
 
 
 def closed_contests(data: ElectionData) -> DataFrame:
@@ -90,7 +108,7 @@ def slates_of(data: ElectionData, contests: DataFrame) -> DataFrame:
 
 def standard_profiles(data: ElectionData, slates: DataFrame, max_rank: int | None) -> DataFrame:
     """Stored ranking profiles of the slates' contests."""
-    rankings = ballot_rankings(data.ballot_pref, slates, max_rank)
+    rankings = ballot_rankings(thin_marks(data.ballot_pref), slates, max_rank)
     return store(ranking_profiles(rankings))
 
 
@@ -139,69 +157,98 @@ def _decide(votes: DataFrame, state: DataFrame, round_no: int) -> DataFrame:
     )
     stays = F.when(F.col("stop_reason").isNull() & ~F.col("eliminated"), F.col("coie_id"))
     first = Window.partitionBy("oie_id").orderBy("coie_id")
-    return t.withColumn("next_continuing", F.array_sort(F.collect_list(stays).over(w))).withColumn(
-        "contest_row", F.row_number().over(first) == 1
+    return t.withColumns(
+        {
+            "next_continuing": F.array_sort(F.collect_list(stays).over(w)),
+            "n_eliminated": F.count_if("eliminated").over(w),
+            "contest_row": F.row_number().over(first) == 1,
+        }
     )
 
 
-def run_rounds(
-    votes_fn: VoteFunction, totals: DataFrame, slates: DataFrame, contests: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Run rounds until every contest has stopped.
-
-    Returns (rounds, no_ballots): rounds as described in ``CountResult``,
-    and the contests (oie_id, n_slate) that had no counted ranking.
-    """
+def starting_state(totals: DataFrame, slates: DataFrame, contests: DataFrame) -> DataFrame:
+    """Per contest: all its candidacies, how many there are, and its counted rankings."""
     slate_arrays = slates.groupBy("oie_id").agg(
         F.array_sort(F.collect_set("id")).alias("continuing"),
         F.count(F.lit(1)).alias("n_slate"),
     )
     cids = contests.select(F.col("id").alias("oie_id")).distinct()
-    counted = cids.join(slate_arrays, "oie_id", "left").join(totals, "oie_id", "left")
-    counted = store(
-        counted.select(
+    return (
+        cids.join(slate_arrays, "oie_id", "left")
+        .join(totals, "oie_id", "left")
+        .select(
             "oie_id",
             F.coalesce("continuing", F.array().cast("array<bigint>")).alias("continuing"),
             F.coalesce("n_slate", F.lit(0)).cast("long").alias("n_slate"),
             F.coalesce("office_total_votes", F.lit(0)).cast("long").alias("total"),
         )
     )
-    no_ballots = counted.where((F.col("total") == 0) | (F.col("n_slate") == 0)).select("oie_id", "n_slate")
-    state = counted.where((F.col("total") > 0) & (F.col("n_slate") > 0)).select(
-        "oie_id", "continuing", "total", F.size("continuing").cast("long").alias("n_continuing")
-    )
-    rounds: list[DataFrame] = []
-    round_no = 0
-    going = not state.isEmpty()
-    while going:
-        decided = _decide(votes_fn(state), state, round_no)
-        decided = store(decided)
-        rounds.append(decided.drop("next_continuing", "contest_row"))
-        state = decided.where(F.col("contest_row") & F.col("stop_reason").isNull()).select(
-            "oie_id",
-            F.col("next_continuing").alias("continuing"),
-            "total",
-            F.size("next_continuing").cast("long").alias("n_continuing"),
-        )
-        going = not state.isEmpty()
-        round_no += 1
-    if rounds:
-        all_rounds = rounds[0]
-        for r in rounds[1:]:
-            all_rounds = all_rounds.unionByName(r)
-    else:
-        all_rounds = _empty_rounds(totals)
-    return all_rounds, no_ballots
 
 
-def _empty_rounds(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    return spark.createDataFrame(
-        [],
-        "oie_id bigint, coie_id bigint, voting_round int, votes bigint, total bigint, top bigint, "
-        "pct decimal(8,5), largest_pct decimal(8,5), n_unsupported bigint, eliminated boolean, "
-        "stop_reason string",
-    )
+def _outcome(shelf: Column) -> list[Column]:
+    """What a round's rows tell about the next round."""
+    going = F.col("stop_reason").isNull()
+    return [
+        F.count_if("contest_row").alias("counted"),
+        F.count_if(F.col("contest_row") & going).alias("going"),
+        F.count_if("eliminated").alias("eliminated"),
+        F.collect_set(F.when(going & F.col("eliminated"), shelf)).alias("shelves"),
+    ]
+
+
+def run_rounds(
+    votes: Transfers | VoteFunction,
+    totals: DataFrame,
+    slates: DataFrame,
+    contests: DataFrame,
+    book: SnapshotStore | None = None,
+    name: str = "count",
+) -> tuple[DataFrame, DataFrame]:
+    """Run rounds until every contest has stopped.
+
+    Returns (rounds, no_ballots): rounds as described in ``CountResult``,
+    and the contests (oie_id, n_slate) that had no counted ranking.
+
+    Each round is published in ``book`` as it ends, together with its number. If ``book`` has rounds of a count called ``name``,
+    the count goes on from there. A round's totals are observed while it is written, so no further job asks whether to go on.
+    """
+    spark = totals.sparkSession
+    book = book or SnapshotStore(spark, scratch_dir(spark, "rounds"))
+    start_table, table = f"{name}_start", f"{name}_rounds"
+    if book.committed_epoch(name) < 0:
+        book.publish(replace={start_table: starting_state(totals, slates, contests)}, epoch=(name, 0))
+    round_no = book.committed_epoch(name)
+    start = book.read(start_table, schema=START)
+    empty = (F.col("total") == 0) | (F.col("n_slate") == 0)
+    shelf = votes.shelf("coie_id") if isinstance(votes, Transfers) else F.lit(0)
+    if round_no == 0:
+        state = start.where(~empty).select("oie_id", "continuing", "total", F.size("continuing").cast("long").alias("n_continuing"))
+        going, shelves, before = not state.isEmpty(), [], None
+    else:
+        before = book.read(table, schema=ROUNDS).where(F.col("voting_round") == round_no - 1)
+        seen = before.agg(*_outcome(shelf)).first()
+        going, shelves = seen["going"], seen["shelves"]
+    while going:
+        if before is not None:
+            state = before.where(F.col("contest_row") & F.col("stop_reason").isNull()).select(
+                "oie_id", F.col("next_continuing").alias("continuing"), "total", F.size("next_continuing").cast("long").alias("n_continuing")
+            )
+        moved = {}
+        if isinstance(votes, Transfers):
+            folder, tally = votes.first(state) if before is None else votes.next(before, shelves)
+            moved = {votes.name: folder}
+        else:
+            tally = votes(state)
+        watch = Observation()
+        folder = book.write(table, _decide(tally, state, round_no).observe(watch, *_outcome(shelf)))
+        book.publish(append={table: folder, **moved}, epoch=(name, round_no + 1))
+        seen = watch.get
+        log.info("round %s: %s contests, %s eliminations, %s contests go on", round_no, *(seen[k] for k in ("counted", "eliminated", "going")))
+        going, shelves = seen["going"], seen["shelves"]
+        before = spark.read.schema(ROUNDS).parquet(folder)
+        round_no += 1
+    rounds = book.read(table, schema=ROUNDS)
+    return spark.createDataFrame([], ROUNDS) if rounds is None else rounds, start.where(empty).select("oie_id", "n_slate")
 
 
 def results_of(rounds: DataFrame) -> DataFrame:
@@ -216,11 +263,8 @@ def results_of(rounds: DataFrame) -> DataFrame:
 
 def log_of(rounds: DataFrame, no_ballots: DataFrame) -> DataFrame:
     """One row per contest and round: leading share, drops, stop reason."""
-    per_round = rounds.groupBy("oie_id", "voting_round").agg(
-        F.first("largest_pct").alias("largest_pct"),
-        F.first("n_unsupported").alias("n_unsupported"),
-        F.count_if(F.col("eliminated")).cast("long").alias("n_eliminated"),
-        F.first("stop_reason", ignorenulls=True).alias("stop_reason"),
+    per_round = rounds.where("contest_row").select(
+        "oie_id", "voting_round", "largest_pct", "n_unsupported", "n_eliminated", "stop_reason"
     )
     empty = no_ballots.select(
         "oie_id",
@@ -252,6 +296,8 @@ def count_contests(
     max_rank: int | None = MAX_RANK,
     mode: str = "standard",
     profiles: DataFrame | None = None,
+    book: SnapshotStore | None = None,
+    name: str = "count",
 ) -> CountResult:
     """Count the given contests (id, election_id) round by round.
 
@@ -260,24 +306,44 @@ def count_contests(
     ``mode='standard'`` refuses malformed rankings; ``mode='reference'``
     counts them with join-based arithmetic (repeated ranks fan out), see
     :mod:`rankcount.plans.reference_mode`.
+
+    The rounds go to ``book``. If that holds an unfinished standard count called ``name``, it is continued with the contests and
+    rankings that it started with.
     """
-    contests = store(contests.select("id", "election_id").distinct())
-    slates = store(slates_of(data, contests))
-    if mode == "standard":
-        if profiles is None:
-            profiles = standard_profiles(data, slates, max_rank)
-        totals = profiles.groupBy("oie_id").agg(F.sum("weight").cast("long").alias("office_total_votes"))
-        votes_fn = standard_votes(profiles)
-    elif mode == "reference":
+    spark = contests.sparkSession
+    book = book or SnapshotStore(spark, scratch_dir(spark, "count"))
+    malformed = None
+    if mode == "reference":
         from rankcount.plans.reference_mode import reference_profiles, reference_votes
 
+        contests = store(contests.select("id", "election_id").distinct())
+        slates = store(slates_of(data, contests))
         profiles, loose = reference_profiles(data, slates, max_rank)
-        totals = profiles.groupBy("oie_id").agg(F.sum(F.col("weight") * F.col("fanout")).cast("long").alias("office_total_votes"))
-        votes_fn = reference_votes(profiles, loose)
+        totals = store(profiles.groupBy("oie_id").agg(F.sum(F.col("weight") * F.col("fanout")).cast("long").alias("office_total_votes")))
+        votes = reference_votes(profiles, loose)
+    elif mode == "standard":
+        given = profiles
+        tables = {kind: f"{name}_{kind}" for kind in ("contests", "slates", "profiles")}
+        if book.committed_epoch(name) < 0:
+            folders = {tables["contests"]: book.write(tables["contests"], contests.select("id", "election_id").distinct())}
+            contests = spark.read.schema(CONTESTS).parquet(folders[tables["contests"]])
+            folders[tables["slates"]] = book.write(tables["slates"], slates_of(data, contests))
+            slates = spark.read.schema(SLATES).parquet(folders[tables["slates"]])
+            if given is None:
+                folders[tables["profiles"]] = book.write(tables["profiles"], judged_profiles(data.ballot_pref, slates, max_rank))
+                given = spark.read.schema(PROFILES).parquet(folders[tables["profiles"]]).where("reason IS NULL")
+            first = starting_state(contest_totals(given), slates, contests)
+            book.publish(replace={**folders, f"{name}_start": first}, epoch=(name, 0), drop=[f"{name}_rounds", f"{name}_held"])
+        contests = book.read(tables["contests"], schema=CONTESTS)
+        slates = book.read(tables["slates"], schema=SLATES)
+        judged = book.read(tables["profiles"], schema=PROFILES)
+        profiles = given if judged is None else judged.where("reason IS NULL").select("oie_id", "ranking", "weight")
+        malformed = None if judged is None else judged.where("reason IS NOT NULL").select("ballot_id", "oie_id", "n_marks", "reason")
+        totals = book.read(f"{name}_start", schema=START).where("total > 0").select("oie_id", F.col("total").alias("office_total_votes"))
+        votes = Transfers(book, f"{name}_held", profiles)
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    totals = store(totals)
-    rounds, no_ballots = run_rounds(votes_fn, totals, slates, contests)
+    rounds, no_ballots = run_rounds(votes, totals, slates, contests, book, name)
     return CountResult(
         rounds=rounds,
         results=results_of(rounds),
@@ -287,9 +353,16 @@ def count_contests(
         slates=slates,
         totals=totals,
         profiles=profiles,
+        malformed=malformed,
     )
 
 
+def end_count(book: SnapshotStore, name: str, **tables) -> None:
+    """Publish ``tables`` and forget the loop state of the count called ``name``, so that the next one starts anew."""
+    kinds = ["contests", "slates", "profiles", "start", "rounds", "held"]
+    book.publish(replace=tables, epoch=(name, -1), drop=[f"{name}_{kind}" for kind in kinds])
+
+
 def check_counting_allowed(data: ElectionData, election_id: int, oie_id: int | None = None) -> None:
     """Raise unless the election exists and is closed (and owns the contest)."""
     from rankcount.operators.lifecycle import tabulation_readiness
@@ -308,25 +381,29 @@ def check_counting_allowed(data: ElectionData, election_id: int, oie_id: int | N
         raise ValueError(f"cannot count contest {oie_id} of election {election_id}: {status}")
 
 
-def tabulate_all_elections(data: ElectionData, max_rank: int | None = MAX_RANK, mode: str = "standard") -> CountResult:
+def tabulate_all_elections(
+    data: ElectionData, max_rank: int | None = MAX_RANK, mode: str = "standard", book: SnapshotStore | None = None, name: str = "count"
+) -> CountResult:
     """Count every contest of every closed election."""
-    return count_contests(data, closed_contests(data), max_rank, mode)
+    return count_contests(data, closed_contests(data), max_rank, mode, book=book, name=name)
 
 
-def tabulate_election(data: ElectionData, election_id: int = 1) -> CountResult:
+def tabulate_election(data: ElectionData, election_id: int = 1, book: SnapshotStore | None = None, name: str = "count") -> CountResult:
     """Count all contests of one closed election; fails for an open or unknown one."""
     check_counting_allowed(data, election_id)
     contests = data.office_in_election.where(F.col("election_id") == F.lit(election_id)).select("id", "election_id")
-    return count_contests(data, contests)
+    return count_contests(data, contests, book=book, name=name)
 
 
-def tabulate_contest(data: ElectionData, oie_id: int = 1, election_id: int = 1) -> CountResult:
+def tabulate_contest(
+    data: ElectionData, oie_id: int = 1, election_id: int = 1, book: SnapshotStore | None = None, name: str = "count"
+) -> CountResult:
     """Count one contest of one closed election from round 0."""
     check_counting_allowed(data, election_id, oie_id)
     contests = data.office_in_election.where(
         (F.col("id") == F.lit(oie_id)) & (F.col("election_id") == F.lit(election_id))
     ).select("id", "election_id")
-    return count_contests(data, contests)
+    return count_contests(data, contests, book=book, name=name)
 
 
 def exhausted_by_round(count: CountResult) -> DataFrame:

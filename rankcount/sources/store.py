@@ -11,7 +11,7 @@ manifest lists, per table, the folders that make up its current rows, so:
 * a stream records its last committed batch id in the manifest, so a
   replayed batch after a restart is recognized and skipped.
 
-Layout below ``root``: ``<table>/<uuid>/`` data folders and
+Layout below ``root``: ``<table>/written=<uuid>/`` data folders and
 ``_manifests/<seq>.json``.  The highest sequence number is current.  Files go
 through Hadoop's FileSystem API, so ``root`` may be any URI Spark can write.
 """
@@ -23,6 +23,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rankcount.sources.schemas import RESULT_SCHEMA, SCHEMAS
 
@@ -81,10 +82,13 @@ class SnapshotStore:
             raise RuntimeError(f"manifest {m.seq} already published by another writer")
 
     # -- data ------------------------------------------------------------
-    def write(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` to a new folder of ``name``, which no reader sees until it is published."""
-        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(folder)
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` to a new folder of ``name``, which no reader sees until it is published.
+
+        The folder is named like a partition, so Spark can read several partitioned ones as one table.
+        """
+        folder = f"{self.root}/{name}/written={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(folder, partitionBy=partition_by)
         return folder
 
     def schema_of(self, name: str):
@@ -92,13 +96,16 @@ class SnapshotStore:
             return RESULT_SCHEMA
         return SCHEMAS.get(name)
 
-    def read(self, name: str, manifest: Manifest | None = None) -> DataFrame | None:
-        """Current rows of ``name``, or None if the store has never held it."""
+    def read(self, name: str, manifest: Manifest | None = None, schema: StructType | str | None = None) -> DataFrame | None:
+        """Current rows of ``name``, or None if the store does not hold it.
+
+        ``schema`` is needed only for tables without a declared one, and spares Spark a look into their files.
+        """
         m = manifest or self.manifest()
         folders = m.tables.get(name)
         if folders is None:
             return None
-        schema = self.schema_of(name)
+        schema = schema or self.schema_of(name)
         if not folders:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
@@ -109,19 +116,21 @@ class SnapshotStore:
     def publish(
         self,
         replace: dict[str, DataFrame | str] | None = None,
-        append: dict[str, DataFrame] | None = None,
+        append: dict[str, DataFrame | str] | None = None,
         epoch: tuple[str, int] | None = None,
+        drop: list[str] | None = None,
     ) -> Manifest:
         """Write the given tables to new folders, then publish them together.
 
-        A replaced table may also be given as the folder that :meth:`write` returned for it.
+        A table may also be given as the folder that :meth:`write` returned for it. Tables in ``drop`` are no longer
+        listed; their files stay for those who still read them.
         """
         m = self.manifest()
-        tables = {k: list(v) for k, v in m.tables.items()}
+        tables = {k: list(v) for k, v in m.tables.items() if k not in (drop or ())}
         for name, df in (replace or {}).items():
             tables[name] = [df if isinstance(df, str) else self.write(name, df)]
         for name, df in (append or {}).items():
-            tables[name] = tables.get(name, []) + [self.write(name, df)]
+            tables[name] = tables.get(name, []) + [df if isinstance(df, str) else self.write(name, df)]
         epochs = dict(m.epochs)
         if epoch is not None:
             epochs[epoch[0]] = epoch[1]
