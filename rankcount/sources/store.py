@@ -9,7 +9,10 @@ manifest lists, per table, the folders that make up its current rows, so:
 * several tables (ballots and their marks, results and flags) are
   published together by one manifest, or not at all;
 * a stream records its last committed batch id in the manifest, so a
-  replayed batch after a restart is recognized and skipped.
+  replayed batch after a restart is recognized and skipped;
+* the largest ids of a table are kept beside it, so an append numbers its rows
+  without reading those stored.  Whoever writes the table without naming them
+  makes the store forget them.
 
 Layout below ``root``: ``<table>/written=<uuid>/`` data folders and
 ``_manifests/<seq>.json``.  The highest sequence number is current.  Files go
@@ -23,6 +26,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankcount.sources.schemas import RESULT_SCHEMA, SCHEMAS
@@ -33,6 +37,7 @@ class Manifest:
     seq: int = 0
     tables: dict[str, list[str]] = field(default_factory=dict)
     epochs: dict[str, int] = field(default_factory=dict)
+    tops: dict[str, dict[str, int]] = field(default_factory=dict)
 
 
 class SnapshotStore:
@@ -67,10 +72,10 @@ class SnapshotStore:
         finally:
             stream.close()
         body = json.loads(raw.decode("utf-8"))
-        return Manifest(seq=top, tables=body.get("tables", {}), epochs=body.get("epochs", {}))
+        return Manifest(seq=top, tables=body.get("tables", {}), epochs=body.get("epochs", {}), tops=body.get("tops", {}))
 
     def _write_manifest(self, m: Manifest) -> None:
-        body = json.dumps({"tables": m.tables, "epochs": m.epochs}, sort_keys=True).encode("utf-8")
+        body = json.dumps({"tables": m.tables, "epochs": m.epochs, "tops": m.tops}, sort_keys=True).encode("utf-8")
         tmp = self._Path(f"{self._manifest_dir()}/.{m.seq}.{uuid.uuid4().hex}.tmp")
         out = self._fs.create(tmp, False)
         try:
@@ -119,11 +124,12 @@ class SnapshotStore:
         append: dict[str, DataFrame | str] | None = None,
         epoch: tuple[str, int] | None = None,
         drop: list[str] | None = None,
+        tops: dict[str, dict[str, int]] | None = None,
     ) -> Manifest:
         """Write the given tables to new folders, then publish them together.
 
         A table may also be given as the folder that :meth:`write` returned for it. Tables in ``drop`` are no longer
-        listed; their files stay for those who still read them.
+        listed; their files stay for those who still read them. ``tops`` has the largest value of id columns, by table.
         """
         m = self.manifest()
         tables = {k: list(v) for k, v in m.tables.items() if k not in (drop or ())}
@@ -134,7 +140,9 @@ class SnapshotStore:
         epochs = dict(m.epochs)
         if epoch is not None:
             epochs[epoch[0]] = epoch[1]
-        new = Manifest(seq=m.seq + 1, tables=tables, epochs=epochs)
+        written = {*(replace or {}), *(append or {}), *(drop or ())}
+        known = {name: t for name, t in m.tops.items() if name not in written} | (tops or {})
+        new = Manifest(seq=m.seq + 1, tables=tables, epochs=epochs, tops=known)
         self._write_manifest(new)
         return new
 
@@ -149,9 +157,19 @@ class SnapshotStore:
             return m
         tables = {k: list(v) for k, v in m.tables.items()}
         tables.update({k: [v] for k, v in missing.items()})
-        new = Manifest(seq=m.seq + 1, tables=tables, epochs=dict(m.epochs))
+        new = Manifest(seq=m.seq + 1, tables=tables, epochs=dict(m.epochs), tops=dict(m.tops))
         self._write_manifest(new)
         return new
 
+    def top(self, name: str, columns: list[str], manifest: Manifest | None = None) -> dict[str, int]:
+        """The largest value of each id column of ``name``, 0 if there is none; read from the rows only where it is not kept."""
+        m = manifest or self.manifest()
+        if name in m.tops:
+            return m.tops[name]
+        rows = self.read(name, m)
+        if rows is None:
+            return dict.fromkeys(columns, 0)
+        return rows.agg(*(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in columns)).first().asDict()
+
     def committed_epoch(self, stream: str) -> int:
         return self.manifest().epochs.get(stream, -1)

@@ -6,7 +6,8 @@ is handled in ``foreachBatch`` by :class:`FeedProcessor`:
 1. the first record per (ballot_id, oie_id) within the batch is taken by
    stored order (file, row) -- a redelivered copy or a later distinct record
    for the same key loses;
-2. keys taken in earlier batches are dropped (anti-join with the kept keys);
+2. keys taken in earlier batches are dropped (anti-join with the kept keys of the
+   batch's own buckets of ballot ids);
 3. records are classified (accepted, or rejected with a reason);
 4. the live tally (votes per candidacy) and live turnout (ballots per
    contest and precinct) are updated by adding this batch's counts, and
@@ -30,12 +31,13 @@ from pyspark.sql import functions as F
 from rankcount.functions.expressions import share
 from rankcount.functions.lineage import cut, scratch_dir
 from rankcount.operators import intake
-from rankcount.operators.batches import append_batch, seed_store
+from rankcount.operators.batches import add_taken, append_batch, buckets_of, read_taken, seed_store
 from rankcount.sources.schemas import FEED_SCHEMA, MAX_RANK
 from rankcount.sources.store import SnapshotStore
 from rankcount.sources.tables import ElectionData, load_election_data
 
 KEYS = ["ballot_id", "oie_id"]
+TAKEN = "ballot_id bigint, oie_id bigint"
 
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,7 +80,7 @@ class FeedProcessor:
         if self.store.committed_epoch(self.name) >= batch_id:
             return
         first = intake.dedupe_ballot_feed(batch)
-        kept = self.store.read("feed_keys")
+        kept = read_taken(self.store, "feed_keys", TAKEN, buckets_of(first))
         new = first if kept is None else first.join(kept, KEYS, "left_anti")
         new = cut(new)
         classified = cut(intake.classify_feed(new, self.status))
@@ -91,7 +93,9 @@ class FeedProcessor:
             "live_votes": cut(self._sum_into("live_votes", votes, ["oie_id", "candidate_oie_id"], "numvotes")),
             "live_turnout": cut(self._sum_into("live_turnout", turnout, ["oie_id", "precinctinfo"], "n_ballots")),
         }
-        keys = {"feed_keys": new.select(*KEYS)}
+        way, keys = add_taken(self.store, "feed_keys", TAKEN, new.select(*KEYS), "ballot_id")
+        ways = {"append": {}, "replace": replace}
+        ways[way] |= keys
         if self.intake_ballots:
             append_batch(
                 self.store,
@@ -102,11 +106,11 @@ class FeedProcessor:
                 None,
                 None,
                 epoch=(self.name, batch_id),
-                extra_append=keys,
-                extra_replace=replace,
+                extra_append=ways["append"],
+                extra_replace=ways["replace"],
             )
         else:
-            self.store.publish(append=keys, replace=replace, epoch=(self.name, batch_id))
+            self.store.publish(**ways, epoch=(self.name, batch_id))
 
 
 def run_feed(
