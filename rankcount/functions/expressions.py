@@ -43,6 +43,14 @@ def first_continuing(ranking: Column | str, continuing: Column | str) -> Column:
     return F.get(F.filter(r, lambda x: F.array_contains(c, x)), 0)
 
 
+def drawn(seed: int, *keys: Column | str) -> Column:
+    """A number drawn for the ``keys``: the same for the same seed however often it is worked out, and evenly spread.
+
+    Ordering a group by it shuffles the group.
+    """
+    return F.xxhash64(F.lit(seed), *keys)
+
+
 def key_text(*cols: Column | str) -> Column:
     """Key values as text joined by ',', a NULL written as NULL."""
     parts = [

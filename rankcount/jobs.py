@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from rankcount.functions.ids import assign_consecutive
 from rankcount.functions.lineage import cut, scratch_dir
 from rankcount.functions.lineage import store as store_table
-from rankcount.operators import analytics, history, integrity, intake, lifecycle, rankings, reports, steps
+from rankcount.operators import analytics, history, integrity, intake, lifecycle, merge, rankings, rehearsal, reports, steps
 from rankcount.operators import head_to_head as pairs
-from rankcount.operators.batches import append_batch
-from rankcount.plans import canvass, seats, stepwise
+from rankcount.operators.batches import append_batch, seed_store
+from rankcount.plans import canvass, seats, stepwise, views
 from rankcount.plans import tabulate as tab
-from rankcount.sources.schemas import MAX_RANK, SCHEMAS, STORED_TABLES
+from rankcount.sources.schemas import FIRST_VOTER_ID, MAX_RANK, SCHEMAS, STORED_TABLES
 from rankcount.sources.store import SnapshotStore
 from rankcount.sources.tables import ElectionData, load_election_data, load_feed, load_stored_counts
 
@@ -210,8 +210,10 @@ def contest_totals(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.contest_totals(_rankings(_data(spark, folder)))
 
 
-def tally(spark: SparkSession, folder: str) -> DataFrame:
-    return rankings.current_tally(_data(spark, folder))
+def tally(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Current votes per candidacy under the stored flags, those of the store if one is given."""
+    store = None if store_root is None else SnapshotStore(spark, store_root)
+    return rankings.current_tally(_data(spark, folder, store))
 
 
 def eliminate_unsupported(
@@ -547,6 +549,92 @@ def append_ballots(
     return store.read("ballot")
 
 
+def merge_ballots(store: SnapshotStore, d: ElectionData, ballots: DataFrame, marks: DataFrame) -> DataFrame:
+    """Merge delivered ballots and marks, ids included, into those of ``store``; return what became of each ballot.
+
+    Ballots are added with all their marks or not at all, and stored rows never change. Refused ballots and marks go to
+    ``refused_delivery`` with the reason. A second delivery adds nothing.
+    """
+    ballots, marks = (store_table(rows.dropDuplicates(["id"])) for rows in (ballots, marks))
+    held = {name: store.read(name) for name in ("ballot", "ballot_pref")}
+    judged = store_table(merge.judge_delivery(ballots, marks, held["ballot"], held["ballot_pref"], d.candidate_oie))
+    added = judged.where("status = 'added'").select(F.col("ballot_id"))
+    orphans = marks.join(judged.select("ballot_id"), "ballot_id", "left_anti")
+    refused = judged.where("status IN ('invalid', 'clash')").select("ballot_id", "status")
+    new_marks = marks.join(added, "ballot_id", "left_semi").join(held["ballot_pref"].select("id"), "id", "left_anti")
+    reasons = [
+        refused.select("ballot_id", F.lit(None).cast("long").alias("mark_id"), F.col("status").alias("reason")),
+        marks.join(refused, "ballot_id").select("ballot_id", F.col("id").alias("mark_id"), F.col("status").alias("reason")),
+        orphans.select("ballot_id", F.col("id").alias("mark_id"), F.lit("no_ballot").alias("reason")),
+    ]
+    store.publish(
+        append={
+            "ballot": ballots.join(added.withColumnRenamed("ballot_id", "id"), "id", "left_semi").select(*SCHEMAS["ballot"].names),
+            "ballot_pref": new_marks.select(*SCHEMAS["ballot_pref"].names),
+            "refused_delivery": reduce(DataFrame.unionByName, reasons),
+        }
+    )
+    return judged
+
+
+def simulate_ballots(
+    spark: SparkSession,
+    folder: str,
+    election_id: int = 2,
+    num_votes: int = 20_000,
+    precinct: str = "precinct A",
+    seed: int = 1,
+    stamp: dt.datetime | None = None,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Append random ballots for an open election, to rehearse intake and counting; return their marks.
+
+    Every ballot ranks all candidacies of the election. ``stamp`` is the ballots' cast time, by default the current time. Fails, and
+    writes nothing, unless ``num_votes`` is 1 or more and the election exists, is open and has a candidacy.
+    """
+    if num_votes is None or num_votes < 1:
+        raise ValueError("num_votes must be 1 or more")
+    store = _store(spark, store_root, "rehearsal")
+    d = _data(spark, folder, store)
+    lifecycle.check_intake_allowed(d.election, d.office_in_election, d.candidate_oie, election_id)
+    seed_store(store, folder)
+    ballot = store.top("ballot", ["id", "voter_id"])
+    mark = store.top("ballot_pref", ["id", "ballot_id"])
+    first = max(ballot["id"], mark.get("ballot_id", 0))
+    marks = rehearsal.random_marks(d.candidate_oie, _election_contests(d, election_id), num_votes, seed)
+    per_ballot = marks.where("nth = 1").agg(F.max("place")).first()[0]
+    ids = marks.select(
+        ((F.col("nth") - 1) * per_ballot + F.col("place") + mark["id"]).alias("id"),
+        (F.col("nth") + first).alias("ballot_id"),
+        "oie_id",
+        "candidate_oie_id",
+        "preference_num",
+    )
+    voter = max(ballot["voter_id"], FIRST_VOTER_ID - 1)
+    time = F.localtimestamp() if stamp is None else F.lit(stamp).cast("timestamp_ntz")
+    ballots = spark.range(1, num_votes + 1).select(
+        (F.col("id") + first).alias("id"), (F.col("id") + voter).alias("voter_id"), F.lit(precinct).alias("precinctinfo"), time.alias("cast_timestamp")
+    )
+    store.publish(
+        append={"ballot": ballots, "ballot_pref": ids.select("id", "ballot_id", "preference_num", "candidate_oie_id")},
+        tops={"ballot": {"id": first + num_votes, "voter_id": voter + num_votes}, "ballot_pref": {"id": mark["id"] + num_votes * per_ballot}},
+    )
+    return ids.drop("id")
+
+
+def election_views(
+    spark: SparkSession, folder: str, query: str = views.VOTES_BESIDE_REPORT_SQL, store_root: str | None = None
+) -> DataFrame:
+    """Count closed elections, then answer a ``SELECT`` over the tables and the views ``vEffectiveBallot`` and ``vResultsPivot``.
+
+    The names stay in the session, for further queries with ``spark.sql``.
+    """
+    store = _store(spark, store_root, "views")
+    tabulate_all_elections(spark, folder, store.root)
+    views.create_views(_data(spark, folder, store), store.read("tabulationresult").select(*tab.RESULT_COLUMNS))
+    return spark.sql(query)
+
+
 def run_election(spark: SparkSession, folder: str, election_id: int = 2, store_root: str | None = None) -> DataFrame:
     """Take in an election's arriving ballots, close it, count all its ballots and report the rounds.
 

@@ -164,7 +164,7 @@ class SnapshotStore:
     def top(self, name: str, columns: list[str], manifest: Manifest | None = None) -> dict[str, int]:
         """The largest value of each id column of ``name``, 0 if there is none; read from the rows only where it is not kept."""
         m = manifest or self.manifest()
-        if name in m.tops:
+        if m.tops.get(name, {}).keys() >= set(columns):
             return m.tops[name]
         rows = self.read(name, m)
         if rows is None:
