@@ -18,6 +18,20 @@ def join_group(rows: DataFrame, groups: DataFrame, key: list[str], salt: str) ->
     return rows.join(by_salt.hint("merge"), [*key, salt])
 
 
+def likely(rows: DataFrame, ids: DataFrame, key: str, bits: int = 1 << 26) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``ids``, found without moving them.
+
+    Every id sets one of ``bits`` bits, which are broadcast: 8 MB at most, whatever the number of ids. Rows whose bit is
+    not set have no match; the others still need a join.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(bits)) + 1
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = ids.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    held = F.pmod(F.floor(byte / F.pow(F.lit(2), bit % 8)), F.lit(2))
+    return rows.join(F.broadcast(marks), (part == F.col("_part")) & (held == 1), "left_semi")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected to, for all nodes of ``edges`` (``a``, ``b``).
 

@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankcount.llm.samples import held_out, pick_per_class
 from rankcount.llm.words import LOWER, pieces, text_bytes
@@ -165,23 +164,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     A text that is null or has no letter is ``und`` with score 0.  All other columns pass through;
     existing columns of these two names are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
-    schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    lettered = docs.withColumn("_lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
 
-    def to_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = np.full(batch.num_rows, UNDETERMINED, object)
-            sure = np.zeros(batch.num_rows)
-            if model is not None:
-                for a, b, x in _vectors_of(batch):
-                    names[a:b], sure[a:b] = model.predict(x)
-            mute = ~batch.column("_lettered").to_numpy(zero_copy_only=False)
-            names[mute], sure[mute] = UNDETERMINED, 0.0
-            columns = [batch.column(i) for i in range(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(names, pa.string()), pa.array(sure)], names=schema.names)
-
-    return lettered.mapInArrow(to_languages, schema)
+    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    def language(text: pa.Array) -> pa.Array:
+        names = np.full(len(text), UNDETERMINED, object)
+        sure = np.zeros(len(text))
+        if model is not None:
+            for a, b, x in _vectors_of(pa.RecordBatch.from_arrays([text], ["text"])):
+                names[a:b], sure[a:b] = model.predict(x)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(sure)], ["lang_pred", "score"])
+
+    # Only the texts go to Python, and only the answers come back.
+    found = language("text")
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    told = F.when(lettered, found).otherwise(F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")))
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    return docs.select(*kept, F.inline(F.array(told)))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from rankcount.llm.words import gram_hashes, mix, pieces, text_bytes, word_hashe
 WINDOW = 20
 ANCHOR = 8
 BUCKET_CHARS = 16 << 20
-BATCH_BYTES = 24 << 20
+BATCH_BYTES = 3 << 20
 OFTEN = 64
 FEW_SPANS = 1_000_000
 PRINT_BYTES = 5
@@ -75,16 +75,18 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
 
 
 def _frequent_anchors(docs: DataFrame) -> np.ndarray:
-    """Anchors that one batch alone holds often; their edges are dealt out singly."""
+    """Anchors that occur often; their edges are dealt out singly."""
 
-    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in _batches(batches):
             found, counts = np.unique(paths(data, offsets)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found[counts >= OFTEN].astype(np.int64))], ["anchor"])
+            more = counts > 1
+            yield pa.RecordBatch.from_arrays([pa.array(found[more].astype(np.int64)), pa.array(counts[more])], ["anchor", "n"])
 
-    rows = docs.mapInArrow(often, "anchor long").groupBy("anchor").count()
-    # A batch has few anchors that often; the most common ones of all are enough to keep tasks even.
-    top = rows.orderBy(F.desc("count"), "anchor").limit(1 << 17).select("anchor").toPandas()["anchor"]
+    # What is frequent anywhere is there twice in some batch, so single ones need not be sent.
+    rows = docs.mapInArrow(again, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter(F.col("n") >= OFTEN)
+    # The most common ones of all are enough to keep tasks even.
+    top = rows.orderBy(F.desc("n"), "anchor").limit(1 << 17).select("anchor").toPandas()["anchor"]
     return np.sort(top.to_numpy(np.int64).astype(np.uint64))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankcount.functions.lineage import store
-from rankcount.llm.groups import components, join_group
+from rankcount.llm.groups import components, join_group, likely
 from rankcount.llm.overlap_search import LIKENESS, connect
 from rankcount.llm.words import LOWER, gram_hashes, mix, pieces, text_bytes, word_hashes
 
@@ -180,7 +180,8 @@ def similar_documents(
     # The first document of a cluster is in all of its blocks, so that what it links is one group.
     everywhere = F.when(F.col("doc_id") == F.col("cluster"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     shown = placed.withColumn("block", F.explode(F.coalesce(everywhere, F.array("block"))))
-    texts = docs.join(shown, "doc_id").withColumns({"chunk": F.lit(0).cast("long"), "query": F.lit(False)})
+    # Most documents are in no cluster; their texts stay where they are.
+    texts = likely(docs, placed, "doc_id").join(shown, "doc_id").withColumns({"chunk": F.lit(0).cast("long"), "query": F.lit(False)})
     links = store(_links(texts, width, likeness))
     large = placed.filter("blocks > 1")
     if not large.isEmpty():
@@ -209,7 +210,7 @@ def _links_between_blocks(
     )
     targets = large.join(chunks, "cluster").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).withColumn("query", F.lit(False))
     columns = ["doc_id", "cluster", "block", "chunk", "query"]
-    rows = docs.join(queries.select(*columns).unionByName(targets.select(*columns)), "doc_id")
+    rows = likely(docs, large, "doc_id").join(queries.select(*columns).unionByName(targets.select(*columns)), "doc_id")
     return store(_links(rows, width, likeness))
 
 

@@ -25,7 +25,8 @@ from rankcount.llm.packed_ids import pack, unpack
 
 END_ID = 1
 BLOCK_IDS = 1 << 17
-KNOWN_WORDS = 1_500_000
+#: Words that a Python worker remembers, about 80 MB.
+KNOWN_WORDS = 300_000
 BLOCKS = (
     "part int, block int, before long, doc_ids array<long>, sizes array<long>, "
     "words binary, escaped array<long>, escapes array<long>"

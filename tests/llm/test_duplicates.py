@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankcount.llm.exact_dedup import exact_duplicates
+from rankcount.llm.groups import likely
 from rankcount.llm.repeats import remove_repeats
 from rankcount.llm.similar import similar_documents
 
@@ -88,3 +89,12 @@ def test_repeated_rows_keep_their_number(spark):
     twice = spark.createDataFrame([(1, "one two three", "x"), (1, "one two three", "x")], SCHEMA)
     assert exact_duplicates(twice).count() == 2
     assert remove_repeats(twice).agg(F.sum("n_removed")).first()[0] == 0
+
+
+def test_likely_rows_keep_every_match(spark):
+    rows = spark.range(-500, 5000).withColumnRenamed("id", "doc_id")
+    ids = rows.filter("doc_id % 100 = 0")
+    for bits in (64, 1 << 20):
+        left = likely(rows, ids, "doc_id", bits)
+        assert left.join(ids, "doc_id", "left_semi").count() == ids.count()
+    assert left.count() < 80 and likely(rows, ids.limit(0), "doc_id").count() == 0
