@@ -20,7 +20,7 @@ from rankcount.llm.words import gram_hashes, mix, pieces, text_bytes, word_hashe
 
 WINDOW = 20
 ANCHOR = 8
-BUCKET_CHARS = 16 << 20
+BUCKET_CHARS = 4 << 20
 BATCH_BYTES = 3 << 20
 OFTEN = 64
 FEW_SPANS = 1_000_000

@@ -18,6 +18,9 @@ SAME = np.arange(256, dtype=np.uint8)
 LOWER = SAME.copy()
 LOWER[65:91] += 32
 
+#: Bytes hashed at a time.
+STRETCH = 1 << 19
+
 _BYTE_VALUES = np.random.default_rng(20_240_101).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,12 +68,18 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray = SAME)
     if not len(starts):
         return np.zeros(0, np.uint64), first
     lengths = np.diff(starts, append=len(data))
-    within = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     powers = np.full(int(lengths.max()), _BASE)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
-    values = np.where(solid, _BYTE_VALUES[fold[data]], np.uint64(0))[starts[0] :]
-    return mix(np.add.reduceat(values * powers[within], starts - starts[0])), first
+    hashes = np.empty(len(starts), np.uint64)
+    # Bytes become numbers of eight bytes, so only a stretch of words is worked on at a time.
+    for a, b in pieces(np.append(starts, len(data)), STRETCH):
+        at = starts[a:b] - starts[a]
+        own = data[starts[a] : starts[a] + at[-1] + lengths[b - 1]]
+        values = np.where(SPACE[own], np.uint64(0), _BYTE_VALUES[fold[own]])
+        values *= powers[np.arange(len(own)) - np.repeat(at, lengths[a:b])]
+        hashes[a:b] = np.add.reduceat(values, at)
+    return mix(hashes), first
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
