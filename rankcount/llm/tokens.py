@@ -117,7 +117,8 @@ class TextEncoder:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text in UTF-8."""
-        if not self.by_word:
+        # In lower case, a text could turn into one of the tokenizer's control tokens.
+        if not self.by_word or b"<|" in text:
             return np.array(self._ids(text.decode()), "<u4").tobytes()
         words = text.lower().split()
         try:

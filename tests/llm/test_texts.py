@@ -1,6 +1,7 @@
 """Models, tokens, chat windows, personal data, mixing and benchmark questions on made-up rows."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -29,14 +30,14 @@ def test_tokens_equal_whole_text_encoding(spark):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(default_tokenizer())
-    texts = ["The cat's Éclair, twice.. 12½", None, "", "İΣ́ a😀. <|endoftext|>", "word " * 3000]
+    texts = ["The cat's Éclair, twice.. 12½", None, "", "İΣ́ a😀. <|endoftext|>", "word " * 3000, "A <|ENDOFTEXT|> b"]
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
     at, want = 0, []
     for i, text in enumerate(texts):
-        n = len(plain.encode(text or "", add_special_tokens=False).ids) + 1
-        want.append((i, at, n))
-        at += n
-    got = read_tokens(token_blocks(docs, default_tokenizer())).select("doc_id", "start", "n_tokens")
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        want.append((i, at, len(ids), zlib.crc32(ids.tobytes())))
+        at += len(ids)
+    got = read_tokens(token_blocks(docs, default_tokenizer())).select("doc_id", "start", "n_tokens", "ids_crc32")
     assert sorted(tuple(r) for r in got.collect()) == want
     assert read_tokens(token_blocks(docs.limit(0), default_tokenizer())).count() == 0
 
