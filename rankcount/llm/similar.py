@@ -29,7 +29,6 @@ from rankcount.llm.words import LOWER, gram_hashes, mix, pieces, text_bytes, wor
 SHINGLE = 3
 BLOCK_SHINGLES = 1_000_000
 SALTS = 64
-SURE_PARTS = 16
 
 
 def shingle_sets(column: pa.Array, width: int = SHINGLE) -> Iterator[tuple[int, np.ndarray]]:
@@ -57,25 +56,35 @@ def _levels(likeness: int) -> np.ndarray:
 
 
 def part_keys(shingles: np.ndarray, likeness: int = LIKENESS) -> np.ndarray:
-    """Hashes of the set's parts, for links with smaller and with larger sets.
+    """Hashes of the set's parts, for links with smaller and with larger sets; linked sets have one in common.
 
-    At 90 percent, a set of n shingles differs from a larger partner in at most n / 9.  Parts without shingles say
-    nothing; they count only where there are so few parts that all others might differ.
+    At 90 percent, a set of n shingles differs from a larger partner in at most n / 9, and is cut into one part more.  Parts without
+    shingles say nothing.  If two linked sets agree in e such parts only, all others differ, and fewer than e of them in more than
+    one shingle.  So a set with e empty parts also gives its first e parts of three or more shingles with each shingle left out.
     """
     levels = _levels(likeness)
     own = int(np.searchsorted(levels, len(shingles), side="right")) - 1
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles + np.uint64(7)))])
-    keys = []
+    mixed = mix(shingles + np.uint64(7))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed)])
+    keys = [np.zeros(0, np.uint64)]
     for level in (own - 1, own):
         parts = int(levels[level + 1] - 1) * (100 - likeness) // likeness + 1 if level >= 0 else 1
         if parts == 1:
             continue  # only equal sets could link here
-        part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+        part = (((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+        cuts = np.searchsorted(part, np.arange(parts + 1))
+        sizes = np.diff(cuts)
         held = sums[cuts[1:]] - sums[cuts[:-1]]
-        key = mix(held + mix(np.arange(parts, dtype=np.uint64) + np.uint64(level << 40)))
-        keys.append(key if parts <= SURE_PARTS else key[cuts[1:] > cuts[:-1]])
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        names = mix(np.arange(parts, dtype=np.uint64) + np.uint64(level << 40))
+        keys.append(mix(held + names)[sizes > 0])
+        empty = int((sizes == 0).sum())
+        if empty:
+            thick = np.flatnonzero(sizes >= 3)
+            inside = np.isin(part, thick[:empty])
+            keys.append(mix(held[part[inside]] - mixed[inside] + names[part[inside]]))
+            if len(thick) < empty:
+                keys.append(mix(np.array([(level << 40) + (1 << 39)], np.uint64)))
+    return np.concatenate(keys)
 
 
 def _described(docs: DataFrame, width: int) -> DataFrame:
