@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from rankcount.functions.ids import assign_consecutive
 from rankcount.functions.lineage import cut, scratch_dir
 from rankcount.functions.lineage import store as store_table
-from rankcount.operators import analytics, history, integrity, intake, lifecycle, merge, rankings, rehearsal, reports, steps
+from rankcount.operators import analytics, count_audit, history, integrity, intake, lifecycle, merge, rankings, rehearsal, reports, steps
 from rankcount.operators import head_to_head as pairs
 from rankcount.operators.batches import append_batch, seed_store
-from rankcount.plans import canvass, seats, stepwise, views
+from rankcount.plans import canvass, seats, stepwise, views, what_if
 from rankcount.plans import tabulate as tab
 from rankcount.sources.schemas import FIRST_VOTER_ID, MAX_RANK, SCHEMAS, STORED_TABLES
 from rankcount.sources.store import SnapshotStore
@@ -198,6 +198,16 @@ def precinct_canvass(spark: SparkSession, folder: str) -> DataFrame:
     return canvass.precinct_canvass(_data(spark, folder))
 
 
+def results_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Every contest as it stood after each day of voting, and since when its outcome was settled."""
+    return what_if.results_by_day(_data(spark, folder))
+
+
+def withdrawal_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Who would have led each contest if one of its candidacies had withdrawn."""
+    return what_if.withdrawal_effects(_data(spark, folder))
+
+
 # -- current tally under stored flags --------------------------------------------
 
 
@@ -354,6 +364,11 @@ def results_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.results_history(*load_stored_counts(spark, folder))
 
 
+def audit_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored counts that break the counting rules, found without ballots."""
+    return count_audit.audit_stored_counts(*load_stored_counts(spark, folder), _data(spark, folder).candidate_oie)
+
+
 def candidate_standings(spark: SparkSession, folder: str) -> DataFrame:
     d = _data(spark, folder)
     count = tab.tabulate_all_elections(d)

@@ -49,15 +49,15 @@ class Transfers:
         return self._put(rows.select("oie_id", "ranking", "weight", first_continuing("ranking", "continuing").alias("holder")))
 
     def held_by(self, losers: DataFrame, shelves: list[int]) -> DataFrame:
-        """Rankings that ``losers`` (``holder``) hold, read from their ``shelves``."""
+        """Rankings that ``losers`` (``oie_id, holder``) hold, read from their ``shelves``."""
         folders = self.store.manifest().tables[self.name]
         held = self.store.spark.read.schema(HELD).option("basePath", f"{self.store.root}/{self.name}").parquet(*folders)
-        return held.where(F.col("shelf").isin(shelves)).join(losers, "holder")
+        return held.where(F.col("shelf").isin(shelves)).join(losers, ["oie_id", "holder"])
 
     def next(self, before: DataFrame, shelves: list[int]) -> tuple[str, DataFrame]:
         """Pass on the rankings of those eliminated in the round ``before``; return all votes of the next round."""
         going = before.where(F.col("stop_reason").isNull())
-        losers = going.where("eliminated").select(F.col("coie_id").alias("holder"), "next_continuing")
+        losers = going.where("eliminated").select("oie_id", F.col("coie_id").alias("holder"), "next_continuing")
         moved = self.held_by(losers, shelves).select(
             "oie_id", F.col("following").alias("ranking"), "weight", first_continuing("following", "next_continuing").alias("holder")
         )

@@ -69,7 +69,7 @@ def test_round_opens_only_shelves_of_losers(spark, scratch):
     folder, tally = votes.first(state)
     book.publish(append={"held": folder})
     assert {r["coie_id"]: r["votes"] for r in tally.collect()}[ids[(1, "F")]] == 2
-    loser = spark.createDataFrame([(ids[(1, "F")],)], "holder bigint")
+    loser = spark.createDataFrame([(1, ids[(1, "F")])], "oie_id bigint, holder bigint")
     shelf = loser.select(votes.shelf("holder")).first()[0]
     moved = votes.held_by(loser, [shelf])
     assert [(r["following"], r["weight"]) for r in moved.collect()] == [([ids[(1, c)] for c in "EDCA"], 2)]
