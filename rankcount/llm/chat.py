@@ -2,7 +2,7 @@
 
 A conversation is cut between turns into windows of a token budget, chosen by prefix
 sums of the turns' tokens.  Each window opens with the conversation's system turn and
-a few turns of history, which are masked, so every assistant text is trained on once.
+as many turns of history as fit, which are masked, so every assistant text is trained on once.
 """
 
 from __future__ import annotations
@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-WORD = r"[^\x20\x09-\x0D]+"
+#: A word, or six characters of a longer one, counts as a token.
+TOKEN = r"[^\x20\x09-\x0D]{1,6}"
+#: Tokens of a turn's role and marks.
+MARKS = 4
 
 
 def escape(text: Column) -> Column:
@@ -34,15 +37,19 @@ def _unescape_role(role: Column) -> Column:
 def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 2) -> DataFrame:
     """Windows of every conversation in ``turns`` (``conv_id, turn, role, text``).
 
-    Returns ``conv_id, window, text, fresh_from, loss``: ``fresh_from`` is the code point where
+    Returns ``conv_id, window, tokens, text, fresh_from, loss``: ``fresh_from`` is the code point where
     the repeated turns end, ``loss`` lists the ``start`` and ``end`` of the texts to train on.
-    The new turns of a window start within half a budget of prefix sum, so they fit the budget
-    unless a turn takes more than half of it; a turn is never cut.  A null role or text is empty.
-    Rows with the same turn number follow each other by role and text; repeated rows are
+    Every window has a new turn.  System turn, history and new turns keep the budget of ``tokens`` together; only a single new turn
+    that does not fit beside the system turn exceeds it, since turns are never cut.  Up to ``history`` turns are repeated.
+    A null role or text is empty.  Rows with the same turn number follow each other by role and text; repeated rows are
     all kept.  Other columns are ignored.
     """
-    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    tokens = F.size(F.regexp_extract_all(F.col("text"), F.lit(WORD), F.lit(0))) + 4
+    whole = Window.partitionBy("conv_id")
+    in_order = whole.orderBy("turn", "role", "text")
+    own = F.when(F.col("is_system"), 0).otherwise(F.col("tokens"))
+    # New turns take at most three quarters of the room, so that history finds some.
+    unit = F.greatest(F.floor((F.lit(budget) - F.col("system")) * 3 / 4), F.lit(1))
+    first, last = F.floor(F.col("before") / F.col("unit")), F.floor((F.col("before") + F.col("tokens") - 1) / F.col("unit"))
     placed = (
         turns.select(
             "conv_id",
@@ -50,19 +57,28 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 2)
             F.coalesce("role", F.lit("")).alias("role"),
             F.coalesce("text", F.lit("")).alias("text"),
         )
+        .withColumn("tokens", F.regexp_count("text", F.lit(TOKEN)).cast("long") + MARKS)
         .withColumn("position", F.row_number().over(in_order))
-        .withColumn("before", F.sum(tokens).over(in_order) - tokens)
-        .withColumn("home", F.floor(F.col("before") / F.lit(budget // 2)).cast("long"))
-        .withColumn("last_home", F.max("home").over(Window.partitionBy("conv_id")))
+        .withColumn("is_system", (F.col("role") == "system") & (F.col("position") == 1))
+        .withColumn("system", F.sum(F.when(F.col("is_system"), F.col("tokens")).otherwise(0)).over(whole))
+        .withColumn("before", F.sum(own).over(in_order) - own)
+        .withColumn("unit", unit)
+        # A turn that crosses into the next unit has a window of its own.
+        .withColumn("span", F.when(~F.col("is_system"), 2 * first + (last > first).cast("int")))
+        .withColumn("opens", F.coalesce(F.col("span") != F.lag("span").over(in_order), F.lit(False)))
+        .withColumn("home", F.sum(F.col("opens").cast("long")).over(in_order))
+        .withColumn("last_home", F.max("home").over(whole))
+        .withColumn("room", F.lit(budget) - F.col("system") - F.sum(own).over(Window.partitionBy("conv_id", "home")))
+        .withColumn("from", F.min("before").over(Window.partitionBy("conv_id", "home")))
     )
-    follows = [F.lead("home", k).over(in_order) for k in range(1, history + 1)]
-    later_homes = placed.withColumn("later", F.array_compact(F.array(*follows)) if follows else F.array().cast("array<bigint>"))
-    is_system = (F.col("role") == "system") & (F.col("position") == 1)
+    follows = [F.lead(F.struct("home", "room", "from"), k).over(in_order) for k in range(1, history + 1)]
+    later_homes = placed.withColumn("follows", F.array(*follows) if follows else F.array().cast("array<struct<home:bigint,room:bigint,from:bigint>>"))
+    fitting = F.filter("follows", lambda w: (w["home"] > F.col("home")) & (w["from"] - F.col("before") <= w["room"]))
     shown = later_homes.withColumn(
         "window",
         F.explode(
-            F.when(is_system, F.sequence(F.lit(0).cast("long"), F.col("last_home"))).otherwise(
-                F.array_distinct(F.concat(F.array("home"), "later"))
+            F.when(F.col("is_system"), F.sequence(F.lit(0).cast("long"), F.col("last_home"))).otherwise(
+                F.array_distinct(F.concat(F.array("home"), F.transform(fitting, lambda w: w["home"])))
             )
         ),
     )
@@ -82,11 +98,12 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 2)
     return (
         laid_out.groupBy("conv_id", "window")
         .agg(
+            F.sum("tokens").alias("tokens"),
             F.array_sort(F.collect_list(F.struct("position", "piece"))).alias("pieces"),
             F.min(F.when(F.col("fresh"), F.col("at"))).alias("fresh_from"),
             F.array_sort(F.collect_list(target)).alias("loss"),
         )
-        .select("conv_id", "window", F.array_join("pieces.piece", "").alias("text"), "fresh_from", "loss")
+        .select("conv_id", "window", "tokens", F.array_join("pieces.piece", "").alias("text"), "fresh_from", "loss")
     )
 
 

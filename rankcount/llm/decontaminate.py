@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 WIDTH = 8
 LITERALS = 4
 ENOUGH_WORDS = 13
+#: Questions of fewer words say too little to be recognised inside other text.
+TELLING_WORDS = 5
 FEW_WINDOWS = 500_000
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -65,7 +67,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id, item_id, n_words, share``: how many words of the question's windows were found in one
     stretch of the document, at most about twice as long as the question, and their share.  A pair counts from ``ENOUGH_WORDS`` words on, or from the whole of a shorter question.
     Windows with fewer than ``LITERALS`` plain words, and questions of fewer than ``WIDTH`` words, match only
-    word for word, in any case of letters.  A null text matches nothing.  Repeated rows do not change the result.  Other columns are ignored.
+    word for word, in any case of letters.  A question of fewer than ``TELLING_WORDS`` words is found only
+    where it is the document's whole text.  A null text matches nothing.  Repeated rows do not change the result.  Other columns are ignored.
     """
     items = (
         benchmark.select("item_id", template_of(F.col("text")).alias("template"), _folded_words(F.col("text")).alias("item_words"))
@@ -94,9 +97,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         docs.select(
             "doc_id", _hashed(template_of(F.col("text"))).alias("alike"), _hashed(_folded_words(F.col("text"))).alias("equal")
         )
-        .select("doc_id", F.explode(F.array(*windows)).alias("windows"))
-        .select("doc_id", F.posexplode("windows").alias("doc_at", "window"))
+        .select("doc_id", F.size("equal").alias("doc_size"), F.explode(F.array(*windows)).alias("windows"))
+        .select("doc_id", "doc_size", F.posexplode("windows").alias("doc_at", "window"))
         .join(questions, "window")
+        .filter((F.col("item_size") >= TELLING_WORDS) | (F.col("item_size") == F.col("doc_size")))
         .select("doc_id", "item_id", "item_size", "item_at", "doc_at", (F.col("doc_at") - F.col("item_at")).alias("shift"))
     )
     likely = found.groupBy("doc_id", "item_id", "item_size", "shift").agg(F.collect_set("item_at").alias("places"))

@@ -4,13 +4,14 @@ import hashlib
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rankcount.llm.exact_dedup import exact_duplicates
 from rankcount.llm.groups import likely
 from rankcount.llm.repeats import remove_repeats
-from rankcount.llm.similar import similar_documents
+from rankcount.llm.similar import part_keys, similar_documents
 
 SCHEMA = "doc_id long, text string, salt string"
 VOCABULARY = [f"w{i}" for i in range(60)]
@@ -98,3 +99,20 @@ def test_likely_rows_keep_every_match(spark):
         left = likely(rows, ids, "doc_id", bits)
         assert left.join(ids, "doc_id", "left_semi").count() == ids.count()
     assert left.count() < 80 and likely(rows, ids.limit(0), "doc_id").count() == 0
+
+
+@pytest.mark.parametrize("likeness", [80, 90])
+def test_linked_sets_share_a_part(likeness):
+    """Even where every part with shingles has one fewer in the partner, so that only empty parts agree."""
+    r = np.random.default_rng(likeness)
+    tried = 0
+    for _ in range(4000):
+        whole = np.unique(r.integers(0, 2**63, r.integers(4, 120), np.uint64) << np.uint64(1))
+        changes = len(whole) * (100 - likeness) // 100
+        parts = len(whole) * (100 - likeness) // likeness + 1
+        part = ((whole >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        gone = r.permutation(np.unique(part, return_index=True)[1])[:changes]
+        if len(gone):
+            tried += 1
+            assert len(np.intersect1d(part_keys(whole, likeness), part_keys(np.delete(whole, gone), likeness)))
+    assert tried > 1000

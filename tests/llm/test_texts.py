@@ -1,5 +1,6 @@
 """Models, tokens, chat windows, personal data, mixing and benchmark questions on made-up rows."""
 
+import hashlib
 import random
 import zlib
 
@@ -74,6 +75,28 @@ def test_chat_windows_train_once_on_each_answer(spark):
     assert odd.filter(unescape(escape(odd.t)) == odd.t).count() == 1
 
 
+@pytest.mark.parametrize(("budget", "history"), [(40, 0), (100, 2), (2048, 3)])
+def test_chat_windows_keep_their_budget(spark, budget, history):
+    r = random.Random(budget)
+    # Made-up turns: short ones, long ones, and one long text without spaces.
+    sizes = [5, *(r.choice([0, 3, 10, 30, 400]) for _ in range(60))]
+    turns = [(i % 3, i, "system" if i < 2 else ["user", "assistant"][i % 2], " ".join(["word"] * n)) for i, n in enumerate(sizes)]
+    turns.append((5, 0, "assistant", "x" * 60_000))
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = format_conversations(rows, budget=budget, history=history)
+    for w in windows.collect():
+        fresh = w.text[w.fresh_from :].split("<|im_end|>\n")[:-1]
+        assert fresh
+        assert w.tokens <= budget or len([part for part in fresh if not part.startswith("<|im_start|>system")]) == 1
+        assert w.tokens >= len(w.text.split())
+    for got in read_back(windows).collect():
+        own = [(role, text) for conv, _, role, text in turns if conv == got.conv_id]
+        answers = "".join(text for role, text in own if role == "assistant")
+        assert got.n_turns == len(own)
+        assert got.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest()
+        assert (got.loss_chars, got.loss_sha256) == (len(answers), hashlib.sha256(answers.encode()).hexdigest())
+
+
 def test_personal_data_by_format_and_by_context(spark):
     # Made-up identifiers.
     known = [(i, f"please call member number +1 (212) 555-01{i:02d} before noon today", None, None, None) for i in range(12)]
@@ -147,3 +170,10 @@ def test_benchmark_question_in_one_stretch(spark):
         start.format("Anna", "Bonn") + " word" * 500 + " " + end.format("Anna", "Köln"),
     ]
     assert leaks(spark, [ask], texts) == {(0, 0)}
+
+
+def test_shortest_benchmark_questions_are_whole_texts(spark):
+    texts = ["She said yes to all of it.", "YES", "is it far", "How far is it from here?", None, ""]
+    items = spark.createDataFrame([(1, "Yes"), (2, "is it far"), (3, "how far is it from")], "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, 1), (2, 2), (3, 3)}
