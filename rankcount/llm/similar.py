@@ -128,6 +128,19 @@ def _shared_parts(docs: DataFrame, width: int, likeness: int) -> DataFrame:
     return rows.select("a", F.min("a").over(Window.partitionBy("part")).alias("b")).filter("a <> b").distinct()
 
 
+def _parts(docs: DataFrame, width: int, likeness: int) -> DataFrame:
+    """``doc_id, part`` for every part of every document."""
+
+    def to_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, shingles in shingle_sets(batch.column("text"), width):
+                if len(shingles):
+                    keys = pa.array(part_keys(shingles, likeness).astype(np.int64))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), batch.column("doc_id")[row].as_py())), keys], ["doc_id", "part"])
+
+    return docs.mapInArrow(to_parts, "doc_id long, part long")
+
+
 def _links(rows: DataFrame, width: int, likeness: int) -> DataFrame:
     """Links ``a, b`` within each group of ``rows`` (``cluster, block, chunk, doc_id, text, query``).
 
@@ -211,15 +224,28 @@ def _links_between_blocks(
     main = counts.groupBy("cluster").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
     apart = store(grouped.join(main, "cluster").filter("component <> main"))
     chunks = apart.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("chunks"))
-    queries = (
-        apart.join(chunks, "cluster")
-        .withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("chunks")))
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("query", F.lit(True))
+    dealt = apart.join(chunks, "cluster").select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("chunks")).alias("chunk"))
+    held = store(
+        _parts(likely(docs, large, "doc_id"), width, likeness)
+        .join(large.select("doc_id", "cluster", "block").join(dealt, "doc_id", "left"), "doc_id")
+        .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+    )
+    # Links need a common part, so a text goes only where another block's documents have one of its parts.
+    asked = F.when(F.col("chunk").isNotNull(), F.struct("chunk", "low", "high"))
+    by_part = store(
+        held.groupBy("part", "chunk")
+        .agg(F.min("block").alias("low"), F.max("block").alias("high"), F.collect_set("block").alias("blocks"))
+        .groupBy("part")
+        .agg(F.collect_list(asked).alias("asked"), F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
+        .filter((F.size("blocks") > 1) & (F.size("asked") > 0))
+    )
+    met = store(join_group(held, by_part, ["part"], "salt"))
+    elsewhere = F.filter("asked", lambda a: (a["low"] != F.col("block")) | (a["high"] != F.col("block")))
+    targets = met.select("doc_id", "cluster", "block", F.explode(elsewhere["chunk"]).alias("chunk"), F.lit(False).alias("query"))
+    queries = met.filter("chunk IS NOT NULL").select(
+        "doc_id", "cluster", F.explode(F.array_remove("blocks", F.col("block"))).alias("block"), "chunk", F.lit(True).alias("query")
     )
-    targets = large.join(chunks, "cluster").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).withColumn("query", F.lit(False))
-    columns = ["doc_id", "cluster", "block", "chunk", "query"]
-    rows = likely(docs, large, "doc_id").join(queries.select(*columns).unionByName(targets.select(*columns)), "doc_id")
+    rows = likely(docs, large, "doc_id").join(store(queries.unionByName(targets).distinct()), "doc_id")
     return store(_links(rows, width, likeness))
 
 
