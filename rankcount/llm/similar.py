@@ -29,12 +29,14 @@ from rankcount.llm.words import LOWER, gram_hashes, mix, pieces, text_bytes, wor
 SHINGLE = 3
 BLOCK_SHINGLES = 1_000_000
 SALTS = 64
+#: Text whose shingles are made at a time.
+PIECE_BYTES = 1 << 20
 
 
 def shingle_sets(column: pa.Array, width: int = SHINGLE) -> Iterator[tuple[int, np.ndarray]]:
     """The row number and the sorted distinct shingles of each text; a shorter text is one shingle."""
     data, offsets = text_bytes(column)
-    for a, b in pieces(offsets):
+    for a, b in pieces(offsets, PIECE_BYTES):
         words, first = word_hashes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], LOWER)
         grams = gram_hashes(words, width)
         for row, (start, end) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), strict=True), a):
