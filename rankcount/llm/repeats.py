@@ -3,27 +3,29 @@
 Every run of 20 words is an edge of a de Bruijn graph.  Edges travel in paths: neighbouring
 edges whose rarest-ranked 8-word anchor is the same go together, since equal edges
 have equal anchors.  Where paths meet, each repeated edge learns its first source; edges next to
-each other with sources next to each other compact into spans, and the spans are joined to their documents.
+each other with sources next to each other compact into spans.  A span's words are compared with those at its source
+before they are removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankcount.functions.lineage import scratch_dir
-from rankcount.llm.words import gram_hashes, mix, pieces, text_bytes, word_hashes
+from rankcount.functions.lineage import store
+from rankcount.llm.words import SPACE, gram_hashes, mix, pieces, text_bytes, word_hashes
 
 WINDOW = 20
 ANCHOR = 8
 BUCKET_CHARS = 4 << 20
 BATCH_BYTES = 3 << 20
 OFTEN = 64
-FEW_SPANS = 1_000_000
 PRINT_BYTES = 5
 COLUMNS = ["anchors", "docs", "places", "offsets", "counts", "prints"]
 KINDS = [np.uint64, np.int64, np.uint32, np.uint8, np.uint8]
@@ -189,33 +191,119 @@ def repeated_spans(docs: DataFrame, bucket_chars: int = BUCKET_CHARS) -> DataFra
     return dealt.repartition(1 << bits, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, schema)
 
 
+def compacted(spans: DataFrame) -> DataFrame:
+    """``spans`` with those joined that touch or overlap, and whose sources lie equally far apart.
+
+    Each bucket gives short stretches of a path; joined, they are the whole path up to its next branch.
+    """
+    shift = F.col("source_start") - F.col("start")
+    path = Window.partitionBy("doc_id", "source_id", "shift").orderBy("start", "end")
+    reached = F.max("end").over(path.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce((F.col("start") > reached).cast("int"), F.lit(1))
+    return (
+        spans.withColumn("shift", shift)
+        .withColumn("begins", begins)
+        .withColumn("nth", F.sum("begins").over(path))
+        .groupBy("doc_id", "source_id", "shift", "nth")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select("doc_id", "start", "end", "source_id", (F.col("start") + F.col("shift")).alias("source_start"))
+    )
+
+
+def _word_bounds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word, and the byte behind it."""
+    solid = np.zeros(len(text) + 2, bool)
+    solid[1:-1] = ~SPACE[text]
+    edges = np.flatnonzero(solid[1:] != solid[:-1])
+    return edges[::2], edges[1::2]
+
+
+def _passages(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``digest`` of the words at each of ``places`` (``doc_id, start, end, label``), with its ``label``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.RecordBatch.from_struct_array(batch.column("asked").flatten())
+            spans = zip(places.column("start").to_pylist(), places.column("end").to_pylist(), strict=True)
+            digests = []
+            for text, number in zip(batch.column("text"), batch.column("asked").value_lengths().to_pylist(), strict=True):
+                text = (text.as_py() or "").encode()
+                first, behind = _word_bounds(np.frombuffer(text, np.uint8))
+                for start, end in islice(spans, number):
+                    words = text[first[start] : behind[end - 1]].split() if end <= len(first) else []
+                    digests.append(sha256(b" ".join(words)).digest())
+            yield pa.RecordBatch.from_arrays([places.column("label"), pa.array(digests, pa.binary())], ["label", "digest"])
+
+    asked = places.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "label")).alias("asked"))
+    label = places.schema["label"].dataType.simpleString()
+    return docs.join(asked, "doc_id").select("text", "asked").mapInArrow(read, f"label {label}, digest binary")
+
+
+def verified(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The places in ``spans`` whose words really occur earlier: ``doc_id, start, end``.
+
+    The words of each span are compared with those at its source.  Where they differ, hashes have clashed; every run of 20 words
+    there is then compared with all others that the clash brought together, so true repeats among them stay.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    source = F.struct("source_id", "source_start", (F.col("end") - F.col("start")).alias("words"))
+    at_source = F.col("source_start") + F.col("end") - F.col("start")
+    both = spans.select("doc_id", "start", "end", source.alias("label")).unionByName(
+        spans.select(F.col("source_id").alias("doc_id"), F.col("source_start").alias("start"), at_source.alias("end"), source.alias("label")).distinct()
+    )
+    # Copies of one passage meet as two digests each task, however many there are.
+    differ = store(_passages(docs, both).groupBy("label").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a <> b").select("label.*"))
+    if differ.isEmpty():
+        return spans.select("doc_id", "start", "end")
+    key = ["source_id", "source_start", "words"]
+    sized = spans.withColumn("words", F.col("end") - F.col("start"))
+    clashed = sized.join(differ, key, "left_semi")
+    runs = clashed.select("doc_id", "start", "words").unionByName(
+        clashed.select(F.col("source_id").alias("doc_id"), F.col("source_start").alias("start"), "words")
+    )
+    windows = runs.select("doc_id", F.explode(F.sequence("start", F.col("start") + F.col("words") - WINDOW)).alias("start")).distinct()
+    read = store(
+        _passages(docs, windows.select("doc_id", "start", (F.col("start") + WINDOW).alias("end"), F.struct("doc_id", "start").alias("label")))
+    )
+    first = read.groupBy("digest").agg(F.min("label").alias("first"))
+    again = read.join(first, "digest").filter(F.col("label") > F.col("first")).select("label.*")
+    return sized.join(differ, key, "left_anti").select("doc_id", "start", "end").unionByName(
+        again.select("doc_id", "start", (F.col("start") + WINDOW).alias("end"))
+    )
+
+
+def _without(text: bytes, spans: list[dict]) -> tuple[int, int, bytes]:
+    """Number of words, number of words in ``spans``, and the other words joined by single spaces."""
+    data = np.frombuffer(text, np.uint8)
+    first, behind = _word_bounds(data)
+    stays = np.ones(len(first), bool)
+    for span in spans:
+        stays[span["start"] : span["end"]] = False
+    line = np.append(data, np.uint8(32))
+    line[behind] = 32
+    # Each word that stays is taken with the byte behind it.
+    turns = np.zeros(len(line) + 1, np.int8)
+    turns[first[stays]] += 1
+    turns[behind[stays] + 1] -= 1
+    kept = line[np.cumsum(turns[:-1], dtype=np.int8) > 0]
+    return len(first), len(first) - int(stays.sum()), kept[:-1].tobytes()
+
+
 def remove_repeats(docs: DataFrame, bucket_chars: int = BUCKET_CHARS) -> DataFrame:
     """``docs`` (``doc_id, text``) without repeated passages: ``doc_id, n_words, n_removed, kept``.
 
     ``kept`` has the words that stay, joined by single spaces.  A null text has no words.  Other columns are ignored.
     """
-    spark = docs.sparkSession
-    path = scratch_dir(spark, "repeats")
-    spans = repeated_spans(docs, bucket_chars)
-    by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    by_doc.write.parquet(path)
-    removed = spark.read.parquet(path)
-    if (removed.agg(F.sum(F.size("spans"))).first()[0] or 0) <= FEW_SPANS:
-        removed = F.broadcast(removed)
+    spans = verified(docs, store(compacted(repeated_spans(docs, bucket_chars))))
+    removed = store(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
-                words = (text.as_py() or "").encode().split()
-                stays = np.ones(len(words), bool)
-                for span in spans or ():
-                    stays[span["start"] : span["end"]] = False
-                kept = words if stays.all() else [words[i] for i in np.flatnonzero(stays)]
-                rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+            texts = ((text.as_py() or "").encode() for text in batch.column("text"))
+            rows = [_without(text, spans or []) for text, spans in zip(texts, batch.column("spans").to_pylist(), strict=True)]
             sizes, gone, kept = zip(*rows, strict=True) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept"],
             )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rankcount.llm.exact_dedup import exact_duplicates
 from rankcount.llm.groups import likely
-from rankcount.llm.repeats import remove_repeats
+from rankcount.llm.repeats import remove_repeats, verified
 from rankcount.llm.similar import part_keys, similar_documents
 
 SCHEMA = "doc_id long, text string, salt string"
@@ -79,6 +79,17 @@ def test_remove_repeats(spark, rows):
     assert {tuple(r) for r in kept.collect()} == want
 
 
+def test_clashing_hashes_remove_nothing(spark):
+    """Spans as a clash of hashes would give them: texts 2 and 3 are alike, but not like their source."""
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in ("x", "y", "y", "z")]
+    docs = spark.createDataFrame([(i + 1, text, None) for i, text in enumerate(texts)], SCHEMA)
+    spans = spark.createDataFrame(
+        [(2, 0, 30, 1, 0), (3, 0, 30, 1, 0), (4, 5, 25, 1, 5)], "doc_id long, start long, end long, source_id long, source_start long"
+    )
+    left = {(r.doc_id, word) for r in verified(docs, spans).collect() for word in range(r.start, r.end)}
+    assert left == {(3, word) for word in range(30)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates(none).count() == 0
