@@ -1,7 +1,8 @@
 """Personal identifiers by format, and by the phrases that usually surround them.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their format.  These seeds
-then teach patterns: the words before an identifier, and the words after it.  Patterns
+then teach patterns: the words before an identifier, the words after it, and a name that it is given to.  Long
+strings of letters and digits are seeds for keys, but are reported only where a trusted pattern surrounds them.  Patterns
 and the values they surround form a graph that is scored in turns: a pattern is as
 good as the values it surrounds, a value as its patterns.  Values that only
 trusted patterns surround are reported as well.
@@ -28,6 +29,10 @@ _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 VALID_IP = rf"^{_PART}(?:\.{_PART}){{3}}$"
 CONTEXT = 60
 LETTERS = r"\p{L}+"
+#: A name and the mark that gives it a value, as in ``token = "``.
+NAMED = r"""(\p{L}[\p{L}_]*["']?\x20?[=:#(\[]\x20?["']?)$"""
+#: Long strings of letters and digits: keys, if they often stand in one place.
+PRESUMED_KEY = "^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_-]{32,}$"
 
 
 def _digits(value: Column) -> Column:
@@ -111,12 +116,13 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
 
 def _with_patterns(mentions: DataFrame) -> DataFrame:
-    """Distinct pairs of a value and a pattern: two words before, two after, or one on each side."""
+    """Distinct pairs of a value and a pattern: two words before, two after, one on each side, or a name with its mark."""
     before = F.regexp_extract_all(F.lower("before"), F.lit(LETTERS), F.lit(0))
     after = F.regexp_extract_all(F.lower("after"), F.lit(LETTERS), F.lit(0))
     near, far = F.try_element_at(before, F.lit(-1)), F.try_element_at(before, F.lit(-2))
     first, second = F.get(after, F.lit(0)), F.get(after, F.lit(1))
-    patterns = F.array(F.concat(far, F.lit(" "), near, F.lit(" _")), F.concat(F.lit("_ "), first, F.lit(" "), second), F.concat(near, F.lit(" _ "), first))
+    named = F.nullif(F.regexp_extract(F.lower("before"), NAMED, 1), F.lit(""))
+    patterns = F.array(F.concat(named, F.lit("_")), F.concat(far, F.lit(" "), near, F.lit(" _")), F.concat(F.lit("_ "), first, F.lit(" "), second), F.concat(near, F.lit(" _ "), first))
     return mentions.select("value", F.explode(F.array_compact(patterns)).alias("pattern")).distinct()
 
 
@@ -125,13 +131,14 @@ def discover(mentions: DataFrame, least_seeds: int = 5, trust: float = 0.8) -> D
 
     A pattern is trusted for a kind if it surrounds at least ``least_seeds`` accepted values and
     the mean score of all values that it surrounds reaches ``trust``.  Values are accepted at the same
-    score, and count as seeds in the next round.  Rounds go on until one adds no value; accepted values stay.
+    score, and count as seeds in the next round; so are presumed keys (kind ``key``).  Rounds go on until one adds no value; accepted values stay.
     """
     edges = cut(_with_patterns(mentions))
-    seeds = mentions.filter("kind <> 'other'").select("value", "kind").distinct().withColumn("score", F.lit(1.0))
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("values"))
-    known = cut(seeds)
-    accepted, before, now = known, -1, known.select("value").distinct().count()
+    known = cut(mentions.filter("kind <> 'other'").select("value", "kind").distinct())
+    keys = mentions.filter((F.col("kind") == "other") & F.col("value").rlike(PRESUMED_KEY)).select("value", F.lit("key").alias("kind")).distinct()
+    accepted = cut(known.unionByName(keys).select("value", "kind", F.lit(1.0).alias("score"), F.lit(False).alias("found")))
+    before, now = -1, 0
     while now > before:
         trusted = (
             edges.join(accepted, "value")
@@ -151,14 +158,15 @@ def discover(mentions: DataFrame, least_seeds: int = 5, trust: float = 0.8) -> D
             .groupBy("value")
             .agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"), F.max("score").alias("score"))
             .filter(F.col("score") >= trust)
+            .withColumn("found", F.lit(True))
         )
         accepted = cut(accepted.join(scored.select("value"), "value", "left_anti").unionByName(scored))
-        before, now = now, accepted.select("value").distinct().count()
-    return accepted.join(known.select("value"), "value", "left_anti").select("value", "kind")
+        before, now = now, accepted.filter("found").count()
+    return accepted.filter("found").select("value", "kind")
 
 
 def _listed(spans: Column) -> Column:
-    names = F.array(*map(F.lit, KINDS))
+    names = F.array(*map(F.lit, [*KINDS, "key"]))
     return F.array_join(
         F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.get(names, s["place"]), s["start"], s["end"])), ","
     )
@@ -173,7 +181,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     get their own result.  Other columns are ignored.
     """
     mentions = cut(find_mentions(docs))
-    place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
+    place = F.array_position(F.array(*map(F.lit, [*KINDS, "key"])), F.col("kind")).cast("int") - 1
     span = F.struct("start", place.alias("place"), "end")
     key = ["doc_id", "text_key"]
     base = mentions.filter("kind <> 'other'").groupBy(*key).agg(

@@ -117,6 +117,15 @@ def test_personal_data_learnt_over_many_steps(spark):
     assert find_personal_data(docs).filter("spans = ''").count() == 0
 
 
+def test_keys_are_found_by_the_name_they_are_given_to(spark):
+    # Made-up keys; the short one is known by its name alone, and the one in a sentence by nothing.
+    long = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(12)]
+    texts = [f'w{chr(97 + i)} token = "{key}" v{chr(97 + i)}' for i, key in enumerate([*long[:11], "abc12345678"])] + [f"we saw {long[11]} there"]
+    rows = find_personal_data(spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)).collect()
+    got = {r.doc_id: [s for s in r.spans.split(",") if s.startswith("key")] for r in rows}
+    assert got == {i: ["key:12:52"] for i in range(11)} | {11: ["key:12:23"], 12: []}
+
+
 def test_mix_reads_all_and_repeats_small_sources(spark):
     rows = [(i, "w " * 10, None, "large" if i < 900 else None, None) for i in range(1000)] + [(2000, None, None, "empty", None)]
     mixed = mix_sources(spark.createDataFrame(rows, DOCS), most_repeats=2.0).collect()
