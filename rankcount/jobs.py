@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from rankcount.functions.ids import assign_consecutive
 from rankcount.functions.lineage import cut, scratch_dir
 from rankcount.functions.lineage import store as store_table
-from rankcount.operators import analytics, count_audit, history, integrity, intake, lifecycle, merge, rankings, rehearsal, reports, steps
+from rankcount.operators import analytics, count_audit, extract, history, integrity, intake, lifecycle, merge, rankings, rehearsal, reports, steps
 from rankcount.operators import head_to_head as pairs
 from rankcount.operators.batches import append_batch, seed_store
 from rankcount.plans import canvass, seats, stepwise, views, what_if
 from rankcount.plans import tabulate as tab
 from rankcount.sources.schemas import FIRST_VOTER_ID, MAX_RANK, SCHEMAS, STORED_TABLES
 from rankcount.sources.store import SnapshotStore
-from rankcount.sources.tables import ElectionData, load_election_data, load_feed, load_stored_counts
+from rankcount.sources.tables import ElectionData, load_election_data, load_feed, load_stored_counts, publish_folder, table_path
 
 
 def _data(spark: SparkSession, folder: str, store: SnapshotStore | None = None) -> ElectionData:
@@ -486,6 +486,22 @@ def close_election(spark: SparkSession, folder: str, election_id: int = 2, store
     return _publish_table(store, "election", lifecycle.close_election(_data(spark, folder, store).election, election_id))
 
 
+def extract_election(spark: SparkSession, folder: str, election_id: int = 1, target: str | None = None) -> DataFrame:
+    """Write one election with all that belongs to it to the new folder ``target``; return ``table_name, id`` of its rows.
+
+    The folder is a complete smaller database: every job can run on it. It appears complete or not at all.
+    """
+    d = load_election_data(spark, folder)
+    if d.election.where(F.col("id") == F.lit(election_id)).isEmpty():
+        raise ValueError(f"no election {election_id}")
+    runs, results = load_stored_counts(spark, folder)
+    tables = extract.extract_election(d.tables() | {"count_run": runs, "count_result": results}, election_id)
+    target = target or scratch_dir(spark, "extract")
+    publish_folder(spark, tables, target)
+    ids = (spark.read.schema("id long").parquet(table_path(target, name)).select(F.lit(name).alias("table_name"), "id") for name in tables)
+    return reduce(DataFrame.unionByName, ids)
+
+
 # -- intake -------------------------------------------------------------------
 
 

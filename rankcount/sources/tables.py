@@ -8,6 +8,7 @@ fails the read instead of being silently reinterpreted.
 from __future__ import annotations
 
 import dataclasses
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,3 +124,20 @@ def load_stored_counts(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     """Earlier counts below ``folder`` and the results they stored."""
     runs = spark.read.schema(COUNT_RUN_SCHEMA).parquet(table_path(folder, "count_run"))
     return runs, spark.read.schema(COUNT_RESULT_SCHEMA).parquet(table_path(folder, "count_result"))
+
+
+def publish_folder(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> None:
+    """Write ``tables`` as a new folder that every job can read.
+
+    They are written beside ``target``, which gets its name only when all are complete. A ``target`` that exists is refused.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = target.rstrip("/")
+    files = hadoop_path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(hadoop_path(target)):
+        raise ValueError(f"{target} exists already")
+    unfinished = f"{target}.unfinished-{uuid.uuid4().hex}"
+    for name, rows in tables.items():
+        rows.write.parquet(f"{unfinished}/{name}.parquet")
+    if not files.rename(hadoop_path(unfinished), hadoop_path(target)):
+        raise RuntimeError(f"{unfinished} is complete but could not be renamed to {target}")

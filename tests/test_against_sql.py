@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from rankcount import jobs
-from rankcount.operators import history_sql, integrity_sql, reports_sql
+from rankcount.operators import extract_sql, history_sql, integrity_sql, reports_sql
 from rankcount.plans import tabulate_sql
 from rankcount.sources.schemas import STORED_TABLES
 
@@ -34,6 +34,7 @@ CASES = {
     "malformed_rankings": (jobs.malformed_rankings, reports_sql.MALFORMED_RANKINGS_SQL),
     "tally": (jobs.tally, reports_sql.TALLY_SQL),
     "head_to_head": (jobs.head_to_head, reports_sql.HEAD_TO_HEAD_SQL),
+    "extract_election": (jobs.extract_election, extract_sql.EXTRACT_ELECTION_SQL),
     "results_history": (jobs.results_history, history_sql.RESULTS_HISTORY_SQL),
     "stored_results_report": (jobs.stored_results_report, history_sql.STORED_RESULTS_REPORT_SQL),
 }
