@@ -6,7 +6,7 @@ of the union, and groups are what links connect.
 1. Documents with equal sets form a class; one of each class goes on.
 2. Sets whose sizes allow a link differ in a bounded number of shingles.  Cut by hash into one part
    more than that, two linked sets agree in a whole part.  Documents that share a part are gathered in clusters; most
-   documents share none and are done.
+   documents share none and are done.  Large clusters are cut again by other hashes, which separates what only shares phrases.
 3. Inside a cluster the links are found by T-occurrence search.  Clusters too large for a task are split into blocks
    that share one document; what that does not connect is searched against all blocks.
 """
@@ -29,6 +29,8 @@ from rankcount.llm.words import LOWER, gram_hashes, mix, pieces, text_bytes, wor
 SHINGLE = 3
 BLOCK_SHINGLES = 1_000_000
 SALTS = 64
+#: Sets cut into so many parts have enough larger ones to do without those of one shingle.
+MANY_PARTS = 32
 #: Text whose shingles are made at a time.
 PIECE_BYTES = 1 << 20
 
@@ -57,13 +59,17 @@ def _levels(likeness: int) -> np.ndarray:
     return np.array(starts)
 
 
-def part_keys(shingles: np.ndarray, likeness: int = LIKENESS) -> np.ndarray:
+def part_keys(shingles: np.ndarray, likeness: int = LIKENESS, seed: int = 0) -> np.ndarray:
     """Hashes of the set's parts, for links with smaller and with larger sets; linked sets have one in common.
 
     At 90 percent, a set of n shingles differs from a larger partner in at most n / 9, and is cut into one part more.  Parts without
-    shingles say nothing.  If two linked sets agree in e such parts only, all others differ, and fewer than e of them in more than
-    one shingle.  So a set with e empty parts also gives its first e parts of three or more shingles with each shingle left out.
+    shingles say nothing, and a part of one shingle ties all documents with a common phrase together, so sets of many parts do not give
+    those either.  If two linked sets agree in e such parts only, all others differ, and fewer than e of them in more than
+    one shingle.  So a set with e such parts also gives its first e parts of three or more shingles with each shingle left out.
+    Each ``seed`` cuts the sets in another way.
     """
+    if seed:
+        shingles = np.sort(mix(shingles + np.uint64(seed)))
     levels = _levels(likeness)
     own = int(np.searchsorted(levels, len(shingles), side="right")) - 1
     mixed = mix(shingles + np.uint64(7))
@@ -78,13 +84,14 @@ def part_keys(shingles: np.ndarray, likeness: int = LIKENESS) -> np.ndarray:
         sizes = np.diff(cuts)
         held = sums[cuts[1:]] - sums[cuts[:-1]]
         names = mix(np.arange(parts, dtype=np.uint64) + np.uint64(level << 40))
-        keys.append(mix(held + names)[sizes > 0])
-        empty = int((sizes == 0).sum())
-        if empty:
+        telling = sizes > (1 if parts >= MANY_PARTS else 0)
+        keys.append(mix(held + names)[telling])
+        others = int((~telling).sum())
+        if others:
             thick = np.flatnonzero(sizes >= 3)
-            inside = np.isin(part, thick[:empty])
+            inside = np.isin(part, thick[:others])
             keys.append(mix(held[part[inside]] - mixed[inside] + names[part[inside]]))
-            if len(thick) < empty:
+            if len(thick) < others:
                 keys.append(mix(np.array([(level << 40) + (1 << 39)], np.uint64)))
     return np.concatenate(keys)
 
@@ -106,16 +113,17 @@ def _described(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, k1 long, k2 long")
 
 
-def _shared_parts(docs: DataFrame, width: int, likeness: int) -> DataFrame:
-    """Edges ``a, b`` that connect all documents with a common part."""
+def _shared_parts(docs: DataFrame, width: int, likeness: int, seed: int = 0) -> DataFrame:
+    """Edges ``a, b`` that connect all documents of a ``cluster`` with a common part."""
 
     def to_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
+            clusters = mix(batch.column("cluster").to_numpy().astype(np.uint64))
             keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for row, shingles in shingle_sets(batch.column("text"), width):
                 if len(shingles):
-                    keys.append(part_keys(shingles, likeness))
+                    keys.append(part_keys(shingles, likeness, seed) ^ clusters[row])
                     owners.append(np.full(len(keys[-1]), ids[row]))
             # Within the batch, only a part's first document goes on; the others are tied to it here.
             distinct, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
@@ -130,17 +138,43 @@ def _shared_parts(docs: DataFrame, width: int, likeness: int) -> DataFrame:
     return rows.select("a", F.min("a").over(Window.partitionBy("part")).alias("b")).filter("a <> b").distinct()
 
 
-def _parts(docs: DataFrame, width: int, likeness: int) -> DataFrame:
-    """``doc_id, part`` for every part of every document."""
+def _clusters(docs: DataFrame, firsts: DataFrame, width: int, likeness: int, block_shingles: int) -> DataFrame:
+    """``doc_id, n_shingles, cluster`` of those of ``firsts`` that share parts with other documents; links stay within clusters.
+
+    Clusters of more than ``block_shingles`` are cut again, among their own documents, as long as that halves what is in such clusters.
+    """
+
+    def gathered(texts: DataFrame, seed: int) -> DataFrame:
+        return components(_shared_parts(texts, width, likeness, seed)).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+
+    members = store(firsts.join(gathered(docs.withColumn("cluster", F.lit(0).cast("long")), 0), "doc_id"))
+    seed, before = 0, None
+    while True:
+        # Each has a block of shingles or more, so they are few.
+        large = F.broadcast(members.groupBy("cluster").agg(F.sum("n_shingles").alias("held")).filter(F.col("held") > block_shingles).select("cluster"))
+        inside = store(members.join(large, "cluster", "left_semi"))
+        held = inside.agg(F.sum("n_shingles")).first()[0]
+        if held is None or (before is not None and 2 * held > before):
+            return members
+        seed, before = seed + 1, held
+        texts = likely(docs, inside, "doc_id").join(inside.select("doc_id", "cluster").distinct(), "doc_id")
+        again = inside.drop("cluster").join(gathered(texts, seed), "doc_id")
+        members = store(members.join(large, "cluster", "left_anti").unionByName(again))
+
+
+def _parts(rows: DataFrame, width: int, likeness: int) -> DataFrame:
+    """``doc_id, cluster, block, chunk, part`` for every part of every document."""
+    kept = ["doc_id", "cluster", "block", "chunk"]
 
     def to_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, shingles in shingle_sets(batch.column("text"), width):
                 if len(shingles):
                     keys = pa.array(part_keys(shingles, likeness).astype(np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), batch.column("doc_id")[row].as_py())), keys], ["doc_id", "part"])
+                    own = [pa.repeat(batch.column(name)[row], len(keys)) for name in kept]
+                    yield pa.RecordBatch.from_arrays([*own, keys], [*kept, "part"])
 
-    return docs.mapInArrow(to_parts, "doc_id long, part long")
+    return rows.mapInArrow(to_parts, "doc_id long, cluster long, block long, chunk long, part long")
 
 
 def _links(rows: DataFrame, width: int, likeness: int) -> DataFrame:
@@ -189,8 +223,8 @@ def similar_documents(
     key = ["n_shingles", "k1", "k2"]
     filled = described.filter("n_shingles > 0")
     classes = store(filled.groupBy(*key).agg(F.min("doc_id").alias("first")))
-    clusters = components(_shared_parts(docs, width, likeness)).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    members = store(classes.select(F.col("first").alias("doc_id"), "n_shingles").distinct().join(clusters, "doc_id"))
+    firsts = classes.select(F.col("first").alias("doc_id"), "n_shingles").distinct()
+    members = _clusters(docs, firsts, width, likeness, block_shingles)
     sizes = (
         members.groupBy("cluster")
         .agg(F.count("*").alias("sets"), F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
@@ -227,11 +261,9 @@ def _links_between_blocks(
     apart = store(grouped.join(main, "cluster").filter("component <> main"))
     chunks = apart.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("chunks"))
     dealt = apart.join(chunks, "cluster").select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("chunks")).alias("chunk"))
-    held = store(
-        _parts(likely(docs, large, "doc_id"), width, likeness)
-        .join(large.select("doc_id", "cluster", "block").join(dealt, "doc_id", "left"), "doc_id")
-        .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
-    )
+    # Texts meet their blocks before they are cut, so that only whole documents are joined.
+    texts = likely(docs, large, "doc_id").join(large.select("doc_id", "cluster", "block").join(dealt, "doc_id", "left"), "doc_id")
+    held = store(_parts(texts, width, likeness).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))))
     # Links need a common part, so a text goes only where another block's documents have one of its parts.
     asked = F.when(F.col("chunk").isNotNull(), F.struct("chunk", "low", "high"))
     by_part = store(

@@ -127,3 +127,24 @@ def test_linked_sets_share_a_part(likeness):
             tried += 1
             assert len(np.intersect1d(part_keys(whole, likeness), part_keys(np.delete(whole, gone), likeness)))
     assert tried > 1000
+
+
+@pytest.mark.parametrize(("likeness", "seed"), [(80, 0), (80, 3), (90, 0)])
+def test_large_linked_sets_share_a_part(likeness, seed):
+    """Where each set lacks some shingles of the other, spread over as many parts as possible."""
+    r = np.random.default_rng(likeness + seed)
+    for _ in range(1500):
+        whole = np.unique(r.integers(0, 2**63, r.integers(120, 900), np.uint64) << np.uint64(1))
+        parts = len(whole) * (100 - likeness) // likeness + 1
+        part = ((whole >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        gone = r.permutation(np.unique(part, return_index=True)[1])[: len(whole) * (100 - likeness) // 100]
+        left, right = np.delete(whole, gone[::2]), np.delete(whole, gone[1::2])
+        assert len(np.intersect1d(part_keys(left, likeness, seed), part_keys(right, likeness, seed)))
+
+
+def test_a_common_phrase_is_seldom_a_part():
+    r = np.random.default_rng(5)
+    phrase = r.integers(0, 2**64, 10, np.uint64)
+    keys = [np.unique(part_keys(np.unique(np.concatenate([phrase, r.integers(0, 2**64, 400, np.uint64)])), 80)) for _ in range(300)]
+    shared = {k for k, n in zip(*np.unique(np.concatenate(keys), return_counts=True), strict=True) if n > 1}
+    assert sum(not shared.isdisjoint(k.tolist()) for k in keys) < 60
