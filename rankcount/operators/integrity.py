@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcount.functions.expressions import key_text
+from rankcount.functions.tasks import tasks_for
 from rankcount.sources.schemas import (
     CANDIDATE_TYPES,
     FOREIGN_KEYS,
@@ -48,13 +49,13 @@ def _union(parts: list[DataFrame], spark) -> DataFrame:
 
 def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """ids that are NULL (pk_null) or held by two or more rows (pk_repeat)."""
-    parts = []
-    for name in STORED_TABLES:
-        counts = tables[name].groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
-        bad = counts.where(F.col("id").isNull() | (F.col("n_rows") > 1))
-        rule = F.when(F.col("id").isNull(), "pk_null").otherwise("pk_repeat")
-        parts.append(_violations(bad, name, rule, key_text("id")))
-    return _union(parts, next(iter(tables.values())).sparkSession)
+    key = ["table_name", "id"]
+    ids = reduce(DataFrame.unionByName, [tables[name].select(F.lit(name).alias("table_name"), "id") for name in STORED_TABLES])
+    counts = ids.repartition(tasks_for(ids), *key).groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows"))
+    rule = F.when(F.col("id").isNull(), "pk_null").otherwise("pk_repeat")
+    return counts.where(F.col("id").isNull() | (F.col("n_rows") > 1)).select(
+        "table_name", rule.alias("rule"), key_text("id").alias("key"), "n_rows"
+    )
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
