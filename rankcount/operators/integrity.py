@@ -79,7 +79,7 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, rule, cols in UNIQUE_KEYS:
         df = tables[table].dropna(subset=cols).select(*cols, "id")
-        counts = df.groupBy(*cols).agg(F.count_distinct("id").alias("n_rows"))
+        counts = df.repartition(tasks_for(tables[table]), *cols).groupBy(*cols).agg(F.count_distinct("id").alias("n_rows"))
         parts.append(_violations(counts.where(F.col("n_rows") > 1), table, rule, key_text(*cols)))
     return _union(parts, next(iter(tables.values())).sparkSession)
 
