@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankcount.functions.tasks import tasks_for
+
 
 def extract_election(tables: dict[str, DataFrame], election_id: int) -> dict[str, DataFrame]:
     """The rows of each of ``tables`` that belong to the election, whole and as stored.
@@ -14,9 +16,12 @@ def extract_election(tables: dict[str, DataFrame], election_id: int) -> dict[str
     are kept once; a NULL or unknown reference adds nothing. Marks are never dropped for being malformed.
     """
 
-    def named(name: str, rows: DataFrame, column: str) -> DataFrame:
-        ids = rows.select(F.col(column).alias("id"))
-        return tables[name].join(ids, "id", "left_semi").select(*tables[name].columns)
+    tasks = {name: tasks_for(rows) for name, rows in tables.items()}
+
+    def named(name: str, rows: DataFrame, owner: str, column: str) -> DataFrame:
+        n = max(tasks[name], tasks[owner])
+        ids = rows.select(F.col(column).alias("id")).repartition(n, "id")
+        return tables[name].repartition(n, "id").join(ids, "id", "left_semi").select(*tables[name].columns)
 
     def belonging(name: str, column: str, owners: DataFrame) -> DataFrame:
         ids = owners.select(F.col("id").alias(column))
@@ -26,21 +31,21 @@ def extract_election(tables: dict[str, DataFrame], election_id: int) -> dict[str
     contests = belonging("office_in_election", "election_id", election)
     candidacies = belonging("candidate_oie", "oie_id", contests)
     marks = belonging("ballot_pref", "candidate_oie_id", candidacies)
-    offices = named("office", contests, "office_id")
+    offices = named("office", contests, "office_in_election", "office_id")
     runs = belonging("count_run", "oie_id", contests)
     found = {
-        "state_area": named("state_area", offices, "state_id"),
-        "county": named("county", offices, "county_id"),
-        "city": named("city", offices, "city_id"),
-        "party": named("party", candidacies, "party_id"),
+        "state_area": named("state_area", offices, "office", "state_id"),
+        "county": named("county", offices, "office", "county_id"),
+        "city": named("city", offices, "office", "city_id"),
+        "party": named("party", candidacies, "candidate_oie", "party_id"),
         "election": election,
         "office": offices,
         "office_in_election": contests,
-        "candidate": named("candidate", candidacies, "candidate_id"),
+        "candidate": named("candidate", candidacies, "candidate_oie", "candidate_id"),
         "candidate_oie": candidacies,
-        "ballot": named("ballot", marks, "ballot_id"),
+        "ballot": named("ballot", marks, "ballot_pref", "ballot_id"),
         "ballot_pref": marks,
         "count_run": runs,
         "count_result": belonging("count_result", "count_run_id", runs),
     }
-    return {name: rows.dropDuplicates(["id"]) for name, rows in found.items()}
+    return {name: rows.repartition(tasks[name], "id").dropDuplicates(["id"]) for name, rows in found.items()}
