@@ -1,7 +1,8 @@
 """Counts of contests as they might have been: after each day of voting, and without one candidacy.
 
 Every such case is counted as a contest of its own, all of them together round by round. Marks are read
-once; a case's rankings are sums over the contest's distinct rankings.
+once; a case's rankings are sums over the contest's distinct rankings. The days of a contest share its rankings: a round
+looks at them once for each set of candidacies still continuing on some day, and adds up the votes of the days.
 """
 
 from __future__ import annotations
@@ -9,27 +10,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankcount.functions.expressions import first_continuing
 from rankcount.functions.ids import assign_consecutive
 from rankcount.functions.lineage import store
+from rankcount.functions.tasks import tasks_for
 from rankcount.operators.rankings import ballot_rankings, thin_marks
-from rankcount.plans.tabulate import closed_contests, contest_outcomes, count_contests, slates_of, standard_profiles
+from rankcount.plans.tabulate import VoteFunction, closed_contests, contest_outcomes, count_contests, slates_of, standard_profiles
 from rankcount.sources.schemas import MAX_RANK
 from rankcount.sources.tables import ElectionData
 
+#: Distinct rankings of a day that one task holds. A round looks at each of them several times.
+FIELD_ROWS = 50_000
 
-def count_cases(data: ElectionData, cases: DataFrame, slates: DataFrame, profiles: DataFrame) -> DataFrame:
+
+def count_cases(
+    data: ElectionData, cases: DataFrame, slates: DataFrame, profiles: DataFrame, votes: VoteFunction | None = None
+) -> DataFrame:
     """Outcomes of made-up contests: ``case_id, n_rounds, stop_reason, leaders, leader_votes, office_total_votes``.
 
     ``cases`` has a ``case_id`` for each, ``slates`` the candidacies (``id, case_id``) and ``profiles`` the weighted rankings
-    (``case_id, ranking, weight``). A case that no ranking supports anyone in is missing.
+    (``case_id, ranking, weight``). A case that no ranking supports anyone in is missing. With ``votes``, which tallies the
+    cases' rounds, ``profiles`` need no ``ranking``.
     """
     contests = cases.select(F.col("case_id").alias("id"), F.lit(None).cast("long").alias("election_id"))
     slates = slates.withColumnRenamed("case_id", "oie_id")
-    count = count_contests(data.replace(candidate_oie=slates), contests, profiles=profiles.withColumnRenamed("case_id", "oie_id"))
+    profiles = profiles.withColumnRenamed("case_id", "oie_id")
+    count = count_contests(data.replace(candidate_oie=slates), contests, profiles=profiles, votes=votes)
     outcomes = contest_outcomes(count).where("n_rounds > 0")
     return outcomes.select(F.col("oie_id").alias("case_id"), "n_rounds", "stop_reason", "leaders", "leader_votes", "office_total_votes")
 
 
+def votes_so_far(profiles: DataFrame, cases: DataFrame) -> VoteFunction:
+    """Tallies for cases (``case_id, oie_id``) that each count their contest's rankings up to their own.
+
+    ``profiles`` (``oie_id, case_id, ranking, weight``) name the first case that a ranking counts in; it counts in all later
+    ones of the contest too. Cases with the same continuing candidacies, a field, give a ranking to the same one. So each
+    ranking is looked at once for a field, and only the votes are added up from case to case.
+    """
+
+    def votes(state: DataFrame) -> DataFrame:
+        going = state.select(F.col("oie_id").alias("case_id"), "continuing").join(cases.select("case_id", "oie_id"), "case_id")
+        # No two fields share a case, so its last case names a field.
+        fields = going.groupBy("oie_id", "continuing").agg(F.max("case_id").alias("field"))
+        new = (
+            profiles.join(F.broadcast(fields), "oie_id")
+            .where(F.col("case_id") <= F.col("field"))
+            .select("field", "case_id", first_continuing("ranking", "continuing").alias("coie_id"), "weight")
+            .groupBy("field", "case_id", "coie_id")
+            .agg(F.sum("weight").alias("new"))
+        )
+        field = F.max("case_id").over(Window.partitionBy("oie_id", "continuing"))
+        wanted = going.select(field.alias("field"), "case_id", F.explode("continuing").alias("coie_id"), F.lit(True).alias("wanted"))
+        so_far = F.sum("new").over(Window.partitionBy("field", "coie_id").orderBy("case_id"))
+        return (
+            wanted.join(new, ["field", "case_id", "coie_id"], "full")
+            .select("case_id", "coie_id", "wanted", so_far.alias("votes"))
+            .where("wanted AND votes > 0")
+            .select(F.col("case_id").alias("oie_id"), "coie_id", "votes")
+        )
+
+    return votes
+
+
 def results_by_day(data: ElectionData) -> DataFrame:
     """Each closed contest counted over the rankings cast up to each of its days.
 
@@ -44,20 +86,19 @@ def results_by_day(data: ElectionData) -> DataFrame:
         .groupBy("oie_id", "cast_date", "ranking")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
-    days = by_day.select("oie_id", "cast_date").distinct()
+    days = by_day.groupBy("oie_id", "cast_date").agg(F.sum("weight").alias("new"))
     cases = store(assign_consecutive(days, [F.col("oie_id"), F.col("cast_date").asc_nulls_last()], 1, "case_id"))
-    profiles = store(
-        by_day.withColumnRenamed("cast_date", "cast_on")
-        .join(cases, "oie_id")
-        .where("cast_date IS NULL OR cast_on <= cast_date")
-        .groupBy("case_id", "ranking")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    own = cases.select(F.col("oie_id").alias("oie"), F.col("cast_date").alias("day"), "case_id")
+    same_day = (F.col("oie_id") == F.col("oie")) & F.col("cast_date").eqNullSafe(F.col("day"))
+    profiles = by_day.join(own, same_day).select("oie_id", "case_id", "ranking", "weight")
+    profiles = store(profiles.repartition(tasks_for(by_day, task_rows=FIELD_ROWS)))
+    so_far = F.sum("new").over(Window.partitionBy("oie_id").orderBy("case_id"))
+    totals = cases.select("case_id", so_far.alias("weight"))
     fields = slates.join(cases, "oie_id").select("id", "case_id")
     later = Window.partitionBy("oie_id").orderBy(F.desc("case_id"))
     final = F.first("leaders").over(later)
     return (
-        count_cases(data, cases, fields, profiles)
+        count_cases(data, cases, fields, totals, votes_so_far(profiles, cases))
         .join(cases, "case_id")
         .withColumn("as_final", F.col("leaders") == final)
         .select(

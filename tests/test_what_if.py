@@ -1,12 +1,14 @@
 """Counts by day and without a candidacy against a plain counter, and the audit of stored counts."""
 
 import datetime as dt
+import itertools
 import random
 from decimal import Decimal
 
 from builders import election_data
 from pyspark.sql import functions as F
 
+from rankcount.functions import lineage
 from rankcount.operators.count_audit import audit_stored_counts
 from rankcount.plans import what_if
 from rankcount.sources.schemas import COUNT_RESULT_SCHEMA, COUNT_RUN_SCHEMA, SCHEMAS
@@ -75,6 +77,28 @@ def test_results_after_each_day(spark):
     assert len(got) == len(want)
 
 
+def test_days_share_the_rankings_of_a_contest(spark, monkeypatch):
+    n_days, per_day = 30, 4
+    orders = random.Random(8).sample(list(itertools.permutations("ABCDE")), n_days * per_day)
+    ballots = {b: (1, list(order)) for b, order in enumerate(orders, 1)}
+    data, ids = as_data(spark, ballots)
+    days = {b: dt.datetime(2024, 11, 1 + (b - 1) // per_day, 9) for b in ballots}
+    data = data.replace(ballot=spark.createDataFrame([(b, b, "P1", day) for b, day in days.items()], SCHEMAS["ballot"]))
+    stored = []
+
+    def counted_store(df):
+        table = lineage.store(df)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(what_if, "store", counted_store)
+    got = {r.cast_date.day: (r.office_total_votes, r.n_rounds, r.stop_reason, r.leaders) for r in what_if.results_by_day(data).collect()}
+    rankings = [ranking for _, ranking in ballots.values()]
+    assert got == {day: (day * per_day, *outcome(1, ids, rankings[: day * per_day])) for day in range(1, n_days + 1)}
+    # All rankings differ. None is stored again for the days after its own.
+    assert max(stored) == len(ballots)
+
+
 def test_stored_counts_that_break_rules(spark):
     def rounds(*fields, total=None):
         total = total or sum(fields[0].values())
